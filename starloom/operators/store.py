@@ -21,6 +21,8 @@ MANIFEST_SCHEMA = (
     "table_name string, path string, run_date date, run_id string, published_at timestamp, row_count long"
 )
 
+RETIRED_SCHEMA = "run_id string, retired_at timestamp"
+
 
 class TableStore:
     """Versioned parquet tables below ``root`` with a published manifest."""
@@ -29,12 +31,32 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
+        self.retired_path = f"{self.root}/_retired"
 
-    def manifest(self) -> DataFrame:
+    def _read_or_empty(self, path: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+            return self.spark.createDataFrame([], schema)
+
+    def manifest(self) -> DataFrame:
+        """Published entries, without those of retired runs."""
+        entries = self._read_or_empty(self.manifest_path, MANIFEST_SCHEMA)
+        retired = self._read_or_empty(self.retired_path, RETIRED_SCHEMA)
+        return entries.join(retired.select("run_id"), "run_id", "left_anti").select(*entries.columns)
+
+    def retire(self, run_ids: list[str]) -> None:
+        """Withdraw every table version of the given runs from the manifest.
+
+        The files stay where they are (removal is left to the storage's
+        lifecycle rules); readers of the store no longer see them.
+        """
+        if not run_ids:
+            return
+        now = _dt.datetime.now()
+        self.spark.createDataFrame([(r, now) for r in run_ids], RETIRED_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.retired_path)
 
     def current_entries(self) -> dict[str, dict]:
         """Newest published entry per table (a handful of rows)."""

@@ -71,6 +71,7 @@ def retention_report(store: TableStore, run_date: _dt.date, keep_days: int = 7)
     return store.manifest().select(
         "table_name",
         "run_date",
+        "run_id",
         "path",
         "row_count",
         F.when(F.col("run_date") >= F.lit(cutoff), F.lit("keep")).otherwise(F.lit("expired")).alias("status"),
