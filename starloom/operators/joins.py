@@ -60,12 +60,17 @@ def lookup(
     max_rows: int = config.BROADCAST_MAX_ROWS,
     broadcast: bool | None = None,
     dim_rows: int | None = None,
+    skew_split: bool = True,
     hot_fraction: float = 0.001,
     sample_fraction: float = 0.01,
     max_hot_keys: int = 1000,
 ) -> DataFrame:
     """``fact LEFT JOIN dim ON fact[fact_key] = dim[dim_key]``; ``dim_key`` must be unique in dim.
 
+    With ``skew_split=False`` a dimension too large to broadcast is joined with a
+    plain shuffle join (AQE's skew handling still applies); streaming input needs
+    this, since it cannot be sampled before the query starts.
+
     The dimension's columns other than ``dim_key`` are appended.  ``dim_rows``,
     when the caller knows the dimension's exact row count (for instance from the
     write that produced it), replaces the counting job of the size check.
@@ -76,6 +81,8 @@ def lookup(
         broadcast = dim_rows <= max_rows if dim_rows is not None else small_enough(dim, max_rows)
     if broadcast:
         return fact.join(F.broadcast(d), F.col(fact_key) == F.col("__dim_key"), "left").drop("__dim_key")
+    if not skew_split:
+        return fact.join(d, F.col(fact_key) == F.col("__dim_key"), "left").drop("__dim_key")
 
     nulls = fact.where(F.col(fact_key).isNull()).select(
         "*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim_cols]

@@ -32,9 +32,9 @@ MISSING_CUSTOMER = "missing_customer"
 DATE_OUT_OF_RANGE = "date_out_of_range"
 
 
-def distinct_lines(order_line: DataFrame) -> DataFrame:
-    """Order lines once per line id, hash-partitioned on the order id for the order join."""
-    lines = order_line.select(
+def line_columns(order_line: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The order-line columns the fact uses, renamed and typed (plus the ``keep`` columns as they are)."""
+    return order_line.select(
         F.col("sales_order_id").cast("long").alias("order_id"),
         F.col("sales_order_detail_id").cast("long").alias("order_line"),
         F.col("product_id").cast("long").alias("product_id"),
@@ -42,11 +42,16 @@ def distinct_lines(order_line: DataFrame) -> DataFrame:
         F.col("order_qty").cast("int").alias("quantity"),
         F.col("unit_price").cast("decimal(19,4)").alias("unit_price_raw"),
         F.col("unit_price_discount").cast("decimal(19,4)").alias("discount_rate"),
+        *keep,
     )
+
+
+def distinct_lines(order_line: DataFrame) -> DataFrame:
+    """Order lines once per line id, hash-partitioned on the order id for the order join."""
     # Rows repeating a line id are copies, so they also agree on the order id:
     # deduplicating on (order_id, order_line) inside an order-id partitioning is
     # the same as deduplicating on the line id, and costs no extra shuffle.
-    return lines.repartition("order_id").dropDuplicates(["order_id", "order_line"])
+    return line_columns(order_line).repartition("order_id").dropDuplicates(["order_id", "order_line"])
 
 
 def distinct_orders(order_head: DataFrame) -> DataFrame:
@@ -59,18 +64,8 @@ def distinct_orders(order_head: DataFrame) -> DataFrame:
     ).dropDuplicates(["order_id"])
 
 
-def classify_lines(
-    order_line: DataFrame,
-    order_head: DataFrame,
-    dims: dict[str, DataFrame],
-    *,
-    calendar: tuple[_dt.date, _dt.date] = (config.CALENDAR_START, config.CALENDAR_END),
-    rows: dict[str, int] | None = None,
-) -> DataFrame:
-    """Every distinct line with its dimension keys, raw inputs and a ``reason`` (NULL = loads).
-
-    ``rows`` may give the dimensions' known row counts (saves size-check jobs).
-    """
+def keyed_orders(order_head: DataFrame, dims: dict[str, DataFrame], rows: dict[str, int] | None = None) -> DataFrame:
+    """Distinct orders with their customer, territory and sales-person keys."""
     rows = rows or {}
     orders = distinct_orders(order_head)
     customers = dims["dim_customer"].select(F.col("customer_id").alias("dim_customer_id"), "customer_key")
@@ -89,11 +84,28 @@ def classify_lines(
         "dim_sales_person_id",
         dim_rows=rows.get("dim_sales_person"),
     )
-    orders = orders.select(
+    return orders.select(
         "order_id", "order_day", "customer_key", "territory_key", "sales_person_key",
         F.lit(True).alias("has_order"),
     )
-    lines = distinct_lines(order_line).join(orders, "order_id", "left")
+
+
+def classify(
+    lines: DataFrame,
+    orders: DataFrame,
+    dims: dict[str, DataFrame],
+    *,
+    calendar: tuple[_dt.date, _dt.date] = (config.CALENDAR_START, config.CALENDAR_END),
+    rows: dict[str, int] | None = None,
+    skew_split: bool = True,
+) -> DataFrame:
+    """Distinct ``lines`` joined to keyed ``orders`` and the product and promotion keys, with a ``reason``.
+
+    ``skew_split=False`` keeps every lookup a plain join (for streaming input,
+    where a lookup cannot sample its input first).
+    """
+    rows = rows or {}
+    lines = lines.join(orders, "order_id", "left")
     lines = lookup(
         lines,
         dims["dim_product"].select(
@@ -102,6 +114,7 @@ def classify_lines(
         "product_id",
         "dim_product_id",
         dim_rows=rows.get("dim_product"),
+        skew_split=skew_split,
     )
     lines = lookup(
         lines,
@@ -109,6 +122,7 @@ def classify_lines(
         "special_offer_id",
         "dim_promotion_id",
         dim_rows=rows.get("dim_promotion"),
+        skew_split=skew_split,
     )
     start, end = calendar
     reason = (
@@ -122,6 +136,23 @@ def classify_lines(
     return lines.withColumn("reason", reason)
 
 
+def classify_lines(
+    order_line: DataFrame,
+    order_head: DataFrame,
+    dims: dict[str, DataFrame],
+    *,
+    calendar: tuple[_dt.date, _dt.date] = (config.CALENDAR_START, config.CALENDAR_END),
+    rows: dict[str, int] | None = None,
+) -> DataFrame:
+    """Every distinct line with its dimension keys, raw inputs and a ``reason`` (NULL = loads).
+
+    ``rows`` may give the dimensions' known row counts (saves size-check jobs).
+    """
+    return classify(
+        distinct_lines(order_line), keyed_orders(order_head, dims, rows), dims, calendar=calendar, rows=rows
+    )
+
+
 def fact_rows(classified: DataFrame) -> DataFrame:
     """Fact rows with measures: unit price rounded to cents first, each measure rounded once."""
     ok = classified.where(F.col("reason").isNull())
