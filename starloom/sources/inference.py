@@ -64,7 +64,7 @@ def text_tag(col: F.Column) -> F.Column:
         .when(lowered.isin("true", "false"), F.lit(BOOLEAN))
         .when(s.rlike(r"^[+-]?[0-9]+$"), F.lit(INT))
         .when(s.rlike(r"^[+-]?[0-9]*\.[0-9]+$"), F.lit(NUMERIC))
-        .when(F.try_cast(s, "double").isNotNull() & s.rlike(r"[eE]|^[+-]?(inf|nan)"), F.lit(DOUBLE))
+        .when(s.try_cast("double").isNotNull() & s.rlike(r"[eE]|^[+-]?(inf|nan)"), F.lit(DOUBLE))
         .when(F.try_to_timestamp(s).isNotNull(), F.lit(TIMESTAMP))
         .otherwise(F.lit(TEXT))
     )
