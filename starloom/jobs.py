@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starloom import config
 from starloom.operators.store import TableStore, new_run_id
 from starloom.plans import analytics, kpis, quality, scenarios, source_checks
+from starloom.plans.schemas import COLUMNS
 from starloom.plans.warehouse import (
     LoadInterrupted,
     read_warehouse,
@@ -54,11 +55,10 @@ def warehouse(spark: SparkSession, source_dir: str, run_date: _dt.date = RUN_DAT
     The fact keeps its ``order_year`` partition column so date filters can prune.
     """
     root = warehouse_root(spark, source_dir, run_date)
-    store = warehouse_store(spark, root)
-    if set(config.WAREHOUSE_TABLES) - store.current_entries().keys():
+    tables = read_warehouse(spark, root, keep_partitions=True)
+    if set(config.WAREHOUSE_TABLES) - tables.keys():
         run_daily_load(spark, source_dir, root, run_date)
-    tables = read_warehouse(spark, root)
-    tables["fact_sales"] = store.read("fact_sales")
+        tables = read_warehouse(spark, root, keep_partitions=True)
     return tables
 
 
@@ -241,8 +241,7 @@ def dim_sales_channel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    warehouse(spark, source_dir)
-    return read_warehouse(spark, warehouse_root(spark, source_dir))[name]
+    return warehouse(spark, source_dir)[name].select(*COLUMNS[name])
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:

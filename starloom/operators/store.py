@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -21,7 +21,8 @@ MANIFEST_SCHEMA = (
     "table_name string, path string, run_date date, run_id string, published_at timestamp, row_count long"
 )
 
-RETIRED_SCHEMA = "run_id string, retired_at timestamp"
+# Manifest rows with this table name withdraw a run's versions.
+RETIRED = "__retired__"
 
 
 class TableStore:
@@ -31,19 +32,20 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
-        self.retired_path = f"{self.root}/_retired"
 
-    def _read_or_empty(self, path: str, schema: str) -> DataFrame:
+    def _entries(self) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
     def manifest(self) -> DataFrame:
-        """Published entries, without those of retired runs."""
-        entries = self._read_or_empty(self.manifest_path, MANIFEST_SCHEMA)
-        retired = self._read_or_empty(self.retired_path, RETIRED_SCHEMA)
-        return entries.join(retired.select("run_id"), "run_id", "left_anti").select(*entries.columns)
+        """Published table versions, without those of retired runs."""
+        entries = self._entries()
+        retired = entries.where(F.col("table_name") == RETIRED).select("run_id")
+        return entries.where(F.col("table_name") != RETIRED).join(retired, "run_id", "left_anti").select(
+            *entries.columns
+        )
 
     def retire(self, run_ids: list[str]) -> None:
         """Withdraw every table version of the given runs from the manifest.
@@ -54,16 +56,27 @@ class TableStore:
         if not run_ids:
             return
         now = _dt.datetime.now()
-        self.spark.createDataFrame([(r, now) for r in run_ids], RETIRED_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.retired_path)
+        rows = [(RETIRED, None, None, r, now, 0) for r in run_ids]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.manifest_path
+        )
 
     def current_entries(self) -> dict[str, dict]:
-        """Newest published entry per table (a handful of rows)."""
-        m = self.manifest()
-        w = Window.partitionBy("table_name").orderBy(F.col("published_at").desc(), F.col("run_id").desc())
-        rows = m.withColumn("rn", F.row_number().over(w)).where("rn = 1").drop("rn").collect()
-        return {r["table_name"]: r.asDict() for r in rows}
+        """Newest published entry per table.
+
+        The manifest holds one small row per published table version, so it is
+        read whole (one scan) and the newest entry per table is picked on the driver.
+        """
+        rows = [r.asDict() for r in self._entries().collect()]
+        retired = {e["run_id"] for e in rows if e["table_name"] == RETIRED}
+        newest: dict[str, dict] = {}
+        for e in rows:
+            if e["table_name"] == RETIRED or e["run_id"] in retired:
+                continue
+            old = newest.get(e["table_name"])
+            if old is None or (e["published_at"], e["run_id"]) > (old["published_at"], old["run_id"]):
+                newest[e["table_name"]] = e
+        return newest
 
     def read(self, table: str) -> DataFrame | None:
         entry = self.current_entries().get(table)

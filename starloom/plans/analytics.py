@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import date_key_to_date, money_sum
 from starloom.operators.joins import lookup
-from starloom.plans.kpis import Tables, active_customer_rows, order_totals
+from starloom.plans.kpis import Tables, active_customer_rows, known_rows, order_totals
 
 # Relative standard deviation asked of the HyperLogLog++ distinct counter: 1 %
 # keeps a 5 % error bound about five standard deviations away.
@@ -32,7 +32,7 @@ def _year_month(date_key: str = "date_key") -> list[F.Column]:
 
 def _attach(agg: DataFrame, wh: Tables, dim: str, key: str, cols: list[str]) -> DataFrame:
     d = wh[dim].select(F.col(key).alias(f"__{key}"), *cols)
-    return lookup(agg, d, key, f"__{key}")
+    return lookup(agg, d, key, f"__{key}", dim_rows=known_rows(wh, dim))
 
 
 def top_customers(wh: Tables, k: int = 20) -> DataFrame:

@@ -24,6 +24,11 @@ from starloom.operators.joins import lookup
 Tables = dict[str, DataFrame]
 
 
+def known_rows(wh: Tables, name: str) -> int | None:
+    """Row count of a warehouse table when its write recorded one."""
+    return getattr(wh, "row_counts", {}).get(name)
+
+
 def _avg(col: str) -> F.Column:
     """Mean of a decimal column as a double, from its exact sum."""
     return F.sum(col).cast("double") / F.count(col)
@@ -42,7 +47,7 @@ def _fact_by_day(wh: Tables, first_day: _dt.date | None) -> DataFrame:
 
 def _with_dim(fact: DataFrame, wh: Tables, dim: str, key: str, cols: list[str]) -> DataFrame:
     d = wh[dim].select(F.col(key).alias(f"__{key}"), *cols)
-    return lookup(fact, d, key, f"__{key}")
+    return lookup(fact, d, key, f"__{key}", dim_rows=known_rows(wh, dim))
 
 
 def total_revenue(wh: Tables) -> DataFrame:

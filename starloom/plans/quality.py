@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.plans.kpis import Tables
+from starloom.plans.kpis import Tables, known_rows
 from starloom.plans.schemas import (
     DECIMAL_LIMITS,
     DIMENSION_KEYS,
@@ -65,7 +65,7 @@ def orphans(wh: Tables) -> DataFrame:
     for _, key, dim in ORPHAN_KINDS:
         sk = DIMENSION_KEYS[dim][0]
         marker = wh[dim].select(F.col(sk).alias(f"__m_{key}"), F.lit(True).alias(f"__hit_{key}"))
-        fact = lookup(fact, marker, key, f"__m_{key}")
+        fact = lookup(fact, marker, key, f"__m_{key}", dim_rows=known_rows(wh, dim))
     counts = fact.agg(
         *[F.count_if(F.col(f"__hit_{key}").isNull()).cast("long").alias(kind) for kind, key, _ in ORPHAN_KINDS]
     )
@@ -133,7 +133,8 @@ def check_foreign_keys(wh: Tables) -> DataFrame:
     for table, col, dim in FOREIGN_KEYS:
         sk = DIMENSION_KEYS[dim][0]
         refs = wh[table].select(col).where(F.col(col).isNotNull())
-        keyed = lookup(refs, wh[dim].select(F.col(sk).alias("__ref"), F.lit(True).alias("__hit")), col, "__ref")
+        keyed = lookup(refs, wh[dim].select(F.col(sk).alias("__ref"), F.lit(True).alias("__hit")), col, "__ref",
+                       dim_rows=known_rows(wh, dim))
         frames.append(
             keyed.agg(F.count_if(F.col("__hit").isNull()).cast("long").alias("violations")).select(
                 F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "violations"

@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom import config
 from starloom.functions import date_key_year
@@ -30,7 +31,7 @@ from starloom.operators.store import TableStore, new_run_id
 from starloom.operators.upsert import insert_missing, upsert
 from starloom.plans import dimensions as D
 from starloom.plans.fact import classify_lines, fact_rows, quarantine_rows
-from starloom.plans.schemas import COLUMNS
+from starloom.plans.schemas import COLUMNS, SCHEMAS
 from starloom.sources.reader import Reader, read_sources
 from starloom.sources.staging import stage_sources, staging_store
 
@@ -54,10 +55,36 @@ def warehouse_store(spark: SparkSession, root: str) -> TableStore:
     return TableStore(spark, root.rstrip("/") + "/warehouse")
 
 
-def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The published warehouse tables below ``root`` (contract columns only)."""
-    tables = warehouse_store(spark, root).read_all()
-    return {name: df.select(*COLUMNS[name]) if name in COLUMNS else df for name, df in tables.items()}
+class WarehouseTables(dict):
+    """Warehouse tables by name, with the row counts their writes recorded."""
+
+    def __init__(self, tables: dict[str, DataFrame], row_counts: dict[str, int]):
+        super().__init__(tables)
+        self.row_counts = dict(row_counts)
+
+
+def read_warehouse(spark: SparkSession, root: str, *, keep_partitions: bool = False) -> WarehouseTables:
+    """The published warehouse tables below ``root``.
+
+    Only the declared columns are kept, unless ``keep_partitions`` also keeps the
+    fact's ``order_year`` partition column for partition pruning.
+    """
+    entries = warehouse_store(spark, root).current_entries()
+    tables = {}
+    for name, e in entries.items():
+        if name in SCHEMAS:
+            # The declared layout spares the footer reads of schema inference.
+            schema = SCHEMAS[name]
+            if name == "fact_sales":
+                schema = T.StructType(schema.fields + [T.StructField("order_year", T.IntegerType())])
+            df = spark.read.schema(schema).parquet(e["path"])
+        else:
+            df = spark.read.parquet(e["path"])
+        if name in COLUMNS:
+            extra = ["order_year"] if keep_partitions and "order_year" in df.columns else []
+            df = df.select(*COLUMNS[name], *extra)
+        tables[name] = df
+    return WarehouseTables(tables, {name: e["row_count"] for name, e in entries.items()})
 
 
 def dimension_snapshots(

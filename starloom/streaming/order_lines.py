@@ -88,7 +88,8 @@ def streamed_fact(store: TableStore) -> DataFrame | None:
     parts = [e["path"] for t, e in store.current_entries().items() if t.startswith(FACT_PART)]
     if not parts:
         return None
-    return store.spark.read.parquet(*parts).dropDuplicates(["order_line"])
+    # A repeated line yields an identical fact row in whichever part it lands.
+    return store.spark.read.parquet(*parts).distinct()
 
 
 def revenue_by_day_frame(
