@@ -54,20 +54,30 @@ def distinct_lines(order_line: DataFrame) -> DataFrame:
     return line_columns(order_line).repartition("order_id").dropDuplicates(["order_id", "order_line"])
 
 
-def distinct_orders(order_head: DataFrame) -> DataFrame:
+def order_columns(order_head: DataFrame) -> DataFrame:
     return order_head.select(
         F.col("sales_order_id").cast("long").alias("order_id"),
         F.to_date(F.col("order_date")).alias("order_day"),
         F.col("customer_id").cast("long").alias("customer_id"),
         F.col("sales_person_id").cast("long").alias("sales_person_id"),
         F.col("territory_id").cast("int").alias("territory_id"),
-    ).dropDuplicates(["order_id"])
+    )
+
+
+def distinct_orders(order_head: DataFrame) -> DataFrame:
+    return order_columns(order_head).dropDuplicates(["order_id"])
 
 
 def keyed_orders(order_head: DataFrame, dims: dict[str, DataFrame], rows: dict[str, int] | None = None) -> DataFrame:
-    """Distinct orders with their customer, territory and sales-person keys."""
+    """Distinct orders with their customer, territory and sales-person keys.
+
+    The lookups run before the order dedupe: repeated orders are copies, so
+    they get equal keys, and the dedupe's shuffle on the order id is then the
+    one the line join needs (a customer lookup too large to broadcast adds a
+    single shuffle on the customer id).
+    """
     rows = rows or {}
-    orders = distinct_orders(order_head)
+    orders = order_columns(order_head)
     customers = dims["dim_customer"].select(F.col("customer_id").alias("dim_customer_id"), "customer_key")
     orders = lookup(orders, customers, "customer_id", "dim_customer_id", dim_rows=rows.get("dim_customer"))
     orders = lookup(
@@ -87,7 +97,7 @@ def keyed_orders(order_head: DataFrame, dims: dict[str, DataFrame], rows: dict[s
     return orders.select(
         "order_id", "order_day", "customer_key", "territory_key", "sales_person_key",
         F.lit(True).alias("has_order"),
-    )
+    ).dropDuplicates(["order_id"])
 
 
 def classify(

@@ -81,9 +81,38 @@ def consolidate(tags: set[str]) -> str:
     return TEXT
 
 
-def vote_sample(df: DataFrame, sample_rows: int = config.INFERENCE_SAMPLE_ROWS) -> DataFrame:
-    """The rows that vote: first ``sample_rows`` in (all columns, ascending, NULLs first) order."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(sample_rows)
+def vote_sample(
+    df: DataFrame, sample_rows: int = config.INFERENCE_SAMPLE_ROWS, merge_factor: int = 1000
+) -> DataFrame:
+    """The rows that vote: first ``sample_rows`` in (all columns, ascending, NULLs first) order.
+
+    A plain top-k sends ``sample_rows`` rows per input partition to one task,
+    which is too much for a table with hundreds of thousands of partitions.
+    So the cut-off is found on the first column alone: input partitions are
+    merged ``merge_factor`` at a time (no shuffle) before the top-k, and only
+    rows at or below the cut-off (a filter parquet can push down) are then
+    sorted on every column.  The result is the same rows.
+    """
+    first = df.columns[0]
+    order = [F.col(c).asc_nulls_first() for c in df.columns]
+    keys = [
+        r[0]
+        for r in df.select(first)
+        .coalesce(_merged_partitions(df, merge_factor))
+        .orderBy(F.col(first).asc_nulls_first())
+        .limit(sample_rows)
+        .collect()
+    ]
+    if len(keys) < sample_rows:
+        return df.orderBy(*order).limit(sample_rows)
+    cutoff = keys[-1]
+    keep = F.col(first).isNull() if cutoff is None else F.col(first).isNull() | (F.col(first) <= F.lit(cutoff))
+    return df.where(keep).orderBy(*order).limit(sample_rows)
+
+
+def _merged_partitions(df: DataFrame, merge_factor: int) -> int:
+    """Partition count after merging ``merge_factor`` scan partitions into one (planning only, no job)."""
+    return max(1, df.rdd.getNumPartitions() // merge_factor)
 
 
 def infer_types(
