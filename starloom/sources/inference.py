@@ -116,13 +116,21 @@ def _merged_partitions(df: DataFrame, merge_factor: int) -> int:
 
 
 def infer_types(
-    df: DataFrame, sample_rows: int = config.INFERENCE_SAMPLE_ROWS, *, untyped: bool | None = None
+    df: DataFrame,
+    sample_rows: int = config.INFERENCE_SAMPLE_ROWS,
+    *,
+    untyped: bool | None = None,
+    null_vote: str = "ignore",
 ) -> dict[str, str]:
     """Inferred type name per column (in column order).
 
     ``untyped`` parses string values (csv); by default it is on only when every
-    column is a string.
+    column is a string.  ``null_vote="text"`` lets a NULL vote for ``TEXT``
+    (any NULL in the sample then makes the column text), the stricter rule of
+    older loaders; the default ignores NULLs.
     """
+    if null_vote not in ("ignore", "text"):
+        raise ValueError("null_vote must be 'ignore' or 'text'")
     if untyped is None:
         untyped = all(isinstance(f.dataType, T.StringType) for f in df.schema.fields)
     sample = vote_sample(df, sample_rows)
@@ -133,6 +141,8 @@ def infer_types(
             tag = text_tag(c)
         else:
             tag = F.when(c.isNotNull(), F.lit(type_tag(f.dataType)))
+        if null_vote == "text":
+            tag = F.when(c.isNull(), F.lit(TEXT)).otherwise(tag)
         aggs.append(F.collect_set(tag).alias(f.name))
     # One bounded aggregate over at most sample_rows rows: the result is one row.
     row = sample.agg(*aggs).first()

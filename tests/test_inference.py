@@ -46,3 +46,25 @@ def test_untyped_strings_are_parsed(spark):
     assert [f.dataType.simpleString() for f in typed.schema.fields] == [
         "bigint", "decimal(18,4)", "boolean", "timestamp_ntz", "string", "decimal(18,4)", "string"
     ]
+
+
+def test_null_vote_text_makes_nullable_columns_text(spark):
+    df = spark.createDataFrame([(1, None), (2, 5)], "k long, v long")
+    assert infer_types(df)["v"] == "INT"
+    assert infer_types(df, null_vote="text")["v"] == "TEXT"
+
+
+def test_csv_extract_stages_with_parsed_types(spark, data_dir, workdir):
+    from starloom.sources.reader import csv_reader
+
+    src = spark.read.parquet(f"{data_dir}/sf0.001/product.parquet")
+    src.select("product_id", "name", "make_flag", "standard_cost", "list_price", "sell_start_date").write.option(
+        "header", True
+    ).csv(f"{workdir}/product.csv")
+    untyped = csv_reader(workdir)(spark, "product")
+    types = infer_types(untyped)
+    assert types["product_id"] == "INT" and types["name"] == "TEXT" and types["make_flag"] == "BOOLEAN"
+    assert types["list_price"] == "NUMERIC(18,4)" and types["sell_start_date"] == "TIMESTAMP"
+    typed = apply_types(untyped, types)
+    assert typed.count() == src.count()
+    assert typed.schema["list_price"].dataType.simpleString() == "decimal(18,4)"
