@@ -6,11 +6,12 @@ and the order day lies inside the warehouse calendar; every other line is
 quarantined with the first reason that applies.  One classification feeds
 both outputs, so every distinct line lands in exactly one of them.
 
-Plan shape: the orders are deduplicated, looked up in the customer dimension
-(skew-safe: one store account places a large share of orders) and in the
-small territory and sales-person dimensions (broadcast after a size check);
-the lines are hash-partitioned on the order id once, deduplicated within that
-partitioning and joined to the orders without a second shuffle; product and
+Plan shape: the orders are looked up in the customer dimension (skew-safe:
+one store account places a large share of orders) and in the small territory
+and sales-person dimensions (broadcast after a size check), then deduplicated;
+the lines are deduplicated on their line id (copies combine map-side) and
+looked up in the orders with the same skew-safe lookup, so neither a hot
+customer nor a very large order lands whole in one task; product and
 promotion lookups are broadcasts.  Measures are exact decimals rounded once.
 """
 
@@ -47,11 +48,13 @@ def line_columns(order_line: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 
 def distinct_lines(order_line: DataFrame) -> DataFrame:
-    """Order lines once per line id, hash-partitioned on the order id for the order join."""
-    # Rows repeating a line id are copies, so they also agree on the order id:
-    # deduplicating on (order_id, order_line) inside an order-id partitioning is
-    # the same as deduplicating on the line id, and costs no extra shuffle.
-    return line_columns(order_line).repartition("order_id").dropDuplicates(["order_id", "order_line"])
+    """Order lines once per line id.
+
+    The dedupe is keyed on the line id, whose copies are combined map-side
+    before the shuffle, so even a line repeated very many times stays cheap;
+    keying it on the order id instead would put a very large order in one task.
+    """
+    return line_columns(order_line).dropDuplicates(["order_line"])
 
 
 def order_columns(order_head: DataFrame) -> DataFrame:
@@ -115,7 +118,17 @@ def classify(
     where a lookup cannot sample its input first).
     """
     rows = rows or {}
-    lines = lines.join(orders, "order_id", "left")
+    # The order count is bounded by the order_head row count when known; the
+    # lookup broadcasts the orders under that bound and otherwise splits hot
+    # orders off before a shuffle join.
+    lines = lookup(
+        lines,
+        orders.withColumnRenamed("order_id", "__order_id"),
+        "order_id",
+        "__order_id",
+        dim_rows=rows.get("order_head"),
+        skew_split=skew_split,
+    )
     lines = lookup(
         lines,
         dims["dim_product"].select(

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
 from starloom.plans.dimensions import latest_accounts
 
 Sources = dict[str, DataFrame]
@@ -71,9 +72,12 @@ def orphan_references(sources: Sources) -> DataFrame:
     latest = latest_accounts(sources["customer_account"]).select("customer_id", "person_id")
 
     def missing(df: DataFrame, col: str, ids: DataFrame, name: str, nullable: bool) -> DataFrame:
+        # A skew-safe lookup with a marker instead of a plain anti-join: the
+        # referenced ids are unique, and a hot reference (one product on a
+        # tenth of all lines) must not land whole in one task.
         refs = df.where(F.col(col).isNotNull()) if nullable else df
-        anti = refs.join(ids, refs[col] == ids["ref"], "left_anti")
-        return anti.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
+        marked = lookup(refs.select(col), ids.withColumn("__hit", F.lit(True)), col, "ref")
+        return marked.agg(F.count_if(F.col("__hit").isNull()).cast("long").alias("violations")).select(
             F.lit(name).alias("check_name"), "violations"
         )
 

@@ -236,7 +236,8 @@ def run_daily_load(
     seconds["dimensions"] = time.perf_counter() - clock
     clock = time.perf_counter()
     classified = classify_lines(
-        staged["order_line"], staged["order_head"], dims, calendar=calendar, rows=dim_rows
+        staged["order_line"], staged["order_head"], dims, calendar=calendar,
+        rows={**dim_rows, "order_head": source_counts["order_head"]},
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fact = fact_rows(classified).withColumn("order_year", date_key_year(F.col("date_key")))
