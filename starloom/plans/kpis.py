@@ -2,11 +2,13 @@
 
 Every function takes the warehouse tables (``wh``: name -> DataFrame) and
 returns a DataFrame.  Money sums are exact decimal(38,2); averages and
-percentages are doubles computed from exact sums.  Dimension lookups are
-broadcast joins (dimensions are small next to the fact, and bounded by the
-row-count check in :func:`starloom.operators.joins.lookup`); aggregations are
-partial + final hash aggregates, so a hot product or customer is combined
-map-side before the shuffle.  Date-bounded KPIs first find the bound, then
+percentages are doubles computed from exact sums.  KPIs per dimension
+attribute sum the fact per dimension key first and look the attributes up on
+those per-key rows (a broadcast when the row-count check in
+:func:`starloom.operators.joins.lookup` proves the dimension small, a shuffle
+of one row per key otherwise); aggregations are partial + final hash
+aggregates, so a hot product or customer is combined map-side before the
+shuffle.  Date-bounded KPIs first find the bound, then
 filter the fact on ``date_key`` and on the ``order_year`` partition column, so
 the filter reaches the parquet scan and whole years are skipped.
 """
@@ -45,9 +47,23 @@ def _fact_by_day(wh: Tables, first_day: _dt.date | None) -> DataFrame:
     return out
 
 
-def _with_dim(fact: DataFrame, wh: Tables, dim: str, key: str, cols: list[str]) -> DataFrame:
+def _sums_by_dim(fact: DataFrame, wh: Tables, dim: str, key: str, cols: list[str], measure: str) -> DataFrame:
+    """Per-key sum (``__sum``) and count (``__n``) of ``measure`` with the dimension's ``cols`` attached.
+
+    The fact is aggregated on the dimension key first (partial + final hash
+    aggregate), so the lookup sees one row per key instead of one per fact row:
+    the join stays small even for a dimension too large to broadcast, and the
+    keys are unique, so no skew handling is needed.  A NULL or unmatched key
+    keeps its own row with NULL attributes.  Callers re-aggregate on ``cols``.
+    """
+    per_key = fact.groupBy(key).agg(F.sum(measure).alias("__sum"), F.count(measure).alias("__n"))
     d = wh[dim].select(F.col(key).alias(f"__{key}"), *cols)
-    return lookup(fact, d, key, f"__{key}", dim_rows=known_rows(wh, dim))
+    return lookup(per_key, d, key, f"__{key}", dim_rows=known_rows(wh, dim), skew_split=False)
+
+
+def _avg_of_sums() -> F.Column:
+    """Mean of the measure behind :func:`_sums_by_dim` rows, as a double from the exact total."""
+    return F.sum("__sum").cast("double") / F.sum("__n")
 
 
 def total_revenue(wh: Tables) -> DataFrame:
@@ -100,9 +116,8 @@ def active_customers(wh: Tables, months: int = 12) -> DataFrame:
 
 def revenue_by_product_name(wh: Tables) -> DataFrame:
     """Revenue per exact product name (products sharing a name merge)."""
-    fact = _with_dim(wh["fact_sales"].select("product_key", "total_amount"), wh, "dim_product", "product_key",
-                     ["product_name"])
-    return fact.groupBy("product_name").agg(money_sum("total_amount").alias("revenue"))
+    sums = _sums_by_dim(wh["fact_sales"], wh, "dim_product", "product_key", ["product_name"], "total_amount")
+    return sums.groupBy("product_name").agg(money_sum("__sum").alias("revenue"))
 
 
 def top_products(wh: Tables, k: int = 10) -> DataFrame:
@@ -118,15 +133,14 @@ def promo_share(wh: Tables) -> DataFrame:
 
 
 def margin_by_category(wh: Tables) -> DataFrame:
-    fact = _with_dim(wh["fact_sales"].select("product_key", "margin_amount"), wh, "dim_product", "product_key",
-                     ["category"])
-    return fact.groupBy("category").agg(_avg("margin_amount").alias("avg_margin"))
+    sums = _sums_by_dim(wh["fact_sales"], wh, "dim_product", "product_key", ["category"], "margin_amount")
+    return sums.groupBy("category").agg(_avg_of_sums().alias("avg_margin"))
 
 
 def salesperson_quota(wh: Tables) -> DataFrame:
-    fact = wh["fact_sales"].where(F.col("sales_person_key").isNotNull()).select("sales_person_key", "total_amount")
-    fact = _with_dim(fact, wh, "dim_sales_person", "sales_person_key", ["full_name", "quota"])
-    grouped = fact.groupBy("full_name", "quota").agg(F.sum("total_amount").alias("revenue"))
+    fact = wh["fact_sales"].where(F.col("sales_person_key").isNotNull())
+    sums = _sums_by_dim(fact, wh, "dim_sales_person", "sales_person_key", ["full_name", "quota"], "total_amount")
+    grouped = sums.groupBy("full_name", "quota").agg(F.sum("__sum").alias("revenue"))
     return grouped.select(
         "full_name",
         "quota",
@@ -184,9 +198,9 @@ def _monthly_all(wh: Tables) -> DataFrame:
 
 
 def margin_by_region(wh: Tables) -> DataFrame:
-    fact = wh["fact_sales"].where(F.col("territory_key").isNotNull()).select("territory_key", "margin_amount")
-    fact = _with_dim(fact, wh, "dim_territory", "territory_key", ["country_region"])
-    return fact.groupBy("country_region").agg(_avg("margin_amount").alias("avg_margin"))
+    fact = wh["fact_sales"].where(F.col("territory_key").isNotNull())
+    sums = _sums_by_dim(fact, wh, "dim_territory", "territory_key", ["country_region"], "margin_amount")
+    return sums.groupBy("country_region").agg(_avg_of_sums().alias("avg_margin"))
 
 
 # ---- headline reports -------------------------------------------------------
