@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom import config
+from starloom.operators.joins import lookup, small_enough
 from starloom.plans.kpis import Tables, known_rows
 from starloom.plans.schemas import (
     DECIMAL_LIMITS,
@@ -59,17 +60,45 @@ def row_counts(wh: Tables, tables: tuple[str, ...] = ROW_COUNT_TABLES) -> DataFr
     )
 
 
-def orphans(wh: Tables) -> DataFrame:
-    """Fact rows per foreign key whose key is NULL or finds no dimension row (one fact scan)."""
-    fact = wh["fact_sales"].select(*[k for _, k, _ in ORPHAN_KINDS])
-    for _, key, dim in ORPHAN_KINDS:
+def orphans(wh: Tables, max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Fact rows per foreign key whose key is NULL or finds no dimension row.
+
+    Dimensions that a row count proves small are checked in one fact scan with
+    a broadcast lookup per key.  A larger dimension would make that scan
+    shuffle every fact row, so for it the fact is first counted per key
+    (partial + final aggregate) and only those per-key counts meet the
+    dimension; the orphan count is the sum over keys without a match.
+    """
+    small, large = [], []
+    for kind, key, dim in ORPHAN_KINDS:
+        rows = known_rows(wh, dim)
+        fits = rows <= max_broadcast_rows if rows is not None else small_enough(wh[dim], max_broadcast_rows)
+        (small if fits else large).append((kind, key, dim))
+    parts = []
+    if small:
+        fact = wh["fact_sales"].select(*[k for _, k, _ in small])
+        for _, key, dim in small:
+            sk = DIMENSION_KEYS[dim][0]
+            marker = wh[dim].select(F.col(sk).alias(f"__m_{key}"), F.lit(True).alias(f"__hit_{key}"))
+            fact = lookup(fact, marker, key, f"__m_{key}", broadcast=True)
+        counts = fact.agg(
+            *[F.count_if(F.col(f"__hit_{key}").isNull()).cast("long").alias(kind) for kind, key, _ in small]
+        )
+        parts.append(_stack(counts, [(kind, kind) for kind, _, _ in small], "kind", "orphans"))
+    for kind, key, dim in large:
         sk = DIMENSION_KEYS[dim][0]
-        marker = wh[dim].select(F.col(sk).alias(f"__m_{key}"), F.lit(True).alias(f"__hit_{key}"))
-        fact = lookup(fact, marker, key, f"__m_{key}", dim_rows=known_rows(wh, dim))
-    counts = fact.agg(
-        *[F.count_if(F.col(f"__hit_{key}").isNull()).cast("long").alias(kind) for kind, key, _ in ORPHAN_KINDS]
-    )
-    return _stack(counts, [(kind, kind) for kind, _, _ in ORPHAN_KINDS], "kind", "orphans")
+        per_key = wh["fact_sales"].groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        marker = wh[dim].select(F.col(sk).alias("__m"), F.lit(True).alias("__hit"))
+        hits = lookup(per_key, marker, key, "__m", broadcast=False, skew_split=False)
+        parts.append(
+            hits.agg(F.coalesce(F.sum(F.when(F.col("__hit").isNull(), F.col("__n"))), F.lit(0)).cast("long")
+                     .alias("orphans"))
+            .select(F.lit(kind).alias("kind"), "orphans")
+        )
+    if not large:
+        return parts[0]
+    order = F.create_map(*[F.lit(x) for i, (kind, _, _) in enumerate(ORPHAN_KINDS) for x in (kind, i)])
+    return _union(parts).orderBy(order[F.col("kind")])
 
 
 def null_keys(wh: Tables) -> DataFrame:

@@ -153,3 +153,20 @@ def test_rerun_and_restart_match_a_clean_load(spark, source_dir, workdir):
 
     keys_a, keys_b = keys(clean), keys(rerun)
     assert keys_a == keys_b == [(7, 1), (8, 2)]
+
+
+def test_orphan_counts_agree_for_broadcast_and_per_key_checks(spark, source_dir, workdir):
+    from starloom.plans import quality
+    from starloom.plans.schemas import DIMENSION_KEYS
+
+    _load(spark, source_dir, workdir)
+    wh = read_warehouse(spark, workdir)
+    fact = wh["fact_sales"].collect()
+    expected = []
+    for kind, key, dim in quality.ORPHAN_KINDS:
+        known = {r[0] for r in wh[dim].select(DIMENSION_KEYS[dim][0]).collect()}
+        expected.append((kind, sum(1 for r in fact if r[key] is None or r[key] not in known)))
+    assert any(n for _, n in expected)
+    # All dimensions broadcast, none broadcast, and a mix (only one-row dimensions broadcast).
+    for limit in (1_000_000, 0, 1):
+        assert [tuple(r) for r in quality.orphans(wh, max_broadcast_rows=limit).collect()] == expected
