@@ -157,15 +157,29 @@ def check_not_null(wh: Tables) -> DataFrame:
     return _union(frames)
 
 
-def check_foreign_keys(wh: Tables) -> DataFrame:
+def check_foreign_keys(wh: Tables, max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Non-NULL references per foreign key that find no row in the referenced dimension.
+
+    A dimension proven small is broadcast to the referencing rows; for a larger
+    one the references are counted per key first, so only one row per distinct
+    key is shuffled to meet the dimension.
+    """
     frames = []
     for table, col, dim in FOREIGN_KEYS:
         sk = DIMENSION_KEYS[dim][0]
         refs = wh[table].select(col).where(F.col(col).isNotNull())
-        keyed = lookup(refs, wh[dim].select(F.col(sk).alias("__ref"), F.lit(True).alias("__hit")), col, "__ref",
-                       dim_rows=known_rows(wh, dim))
+        marker = wh[dim].select(F.col(sk).alias("__ref"), F.lit(True).alias("__hit"))
+        rows = known_rows(wh, dim)
+        fits = rows <= max_broadcast_rows if rows is not None else small_enough(wh[dim], max_broadcast_rows)
+        if fits:
+            keyed = lookup(refs, marker, col, "__ref", broadcast=True)
+            violations = F.count_if(F.col("__hit").isNull())
+        else:
+            per_key = refs.groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+            keyed = lookup(per_key, marker, col, "__ref", broadcast=False, skew_split=False)
+            violations = F.coalesce(F.sum(F.when(F.col("__hit").isNull(), F.col("__n"))), F.lit(0))
         frames.append(
-            keyed.agg(F.count_if(F.col("__hit").isNull()).cast("long").alias("violations")).select(
+            keyed.agg(violations.cast("long").alias("violations")).select(
                 F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "violations"
             )
         )

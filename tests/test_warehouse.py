@@ -170,3 +170,19 @@ def test_orphan_counts_agree_for_broadcast_and_per_key_checks(spark, source_dir,
     # All dimensions broadcast, none broadcast, and a mix (only one-row dimensions broadcast).
     for limit in (1_000_000, 0, 1):
         assert [tuple(r) for r in quality.orphans(wh, max_broadcast_rows=limit).collect()] == expected
+
+
+def test_foreign_key_check_agrees_for_broadcast_and_per_key_checks(spark, source_dir, workdir):
+    from starloom.plans import quality
+    from starloom.plans.schemas import DIMENSION_KEYS, FOREIGN_KEYS
+
+    _load(spark, source_dir, workdir)
+    wh = read_warehouse(spark, workdir)
+    expected = []
+    for table, col, dim in FOREIGN_KEYS:
+        known = {r[0] for r in wh[dim].select(DIMENSION_KEYS[dim][0]).collect()}
+        refs = [r[0] for r in wh[table].select(col).collect() if r[0] is not None]
+        expected.append((table, col, sum(1 for k in refs if k not in known)))
+    for limit in (1_000_000, 0, 1):
+        got = [tuple(r) for r in quality.check_foreign_keys(wh, max_broadcast_rows=limit).collect()]
+        assert sorted(got) == sorted(expected)
