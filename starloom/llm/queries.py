@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, mixing, passages, quality, sharding
+from starloom.llm import decontamination, languages, licenses, main_text, mixing, passages, personal_data, quality, sharding
+from starloom.llm import near_duplicates as duplicates
 
 
 def _table(spark: SparkSession, docs_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,33 @@ def remove_repeated_passages(spark: SparkSession, docs_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier document has."""
     kept = passages.without_repeats(_table(spark, docs_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, docs_dir: str) -> DataFrame:
+    """Class of near duplicates of each document, with its links and copies."""
+    return duplicates.near_duplicates(_table(spark, docs_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, docs_dir: str) -> DataFrame:
+    """Language of each document, by profiles learned from three quarters of the labelled ones."""
+    docs = _table(spark, docs_dir, "documents")
+    known = languages.profiles(docs.where(~languages.held_out(F.col("doc_id"))))
+    found = languages.identify(docs, known)
+    return found.select("doc_id", languages.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def scan_licenses(spark: SparkSession, docs_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    return licenses.scan(_table(spark, docs_dir, "documents"))
+
+
+def extract_main_text(spark: SparkSession, docs_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = main_text.extract(_table(spark, docs_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_personal_data(spark: SparkSession, docs_dir: str) -> DataFrame:
+    """Personal data in each document: counts and places."""
+    found = personal_data.find(_table(spark, docs_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")

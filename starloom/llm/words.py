@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    @property
+    @cached_property
     def text_of(self) -> np.ndarray:
         """Index of the text that holds each word."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
@@ -62,7 +63,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str | int = "text") -> Ite
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+        sizes = sizes.astype(np.int64) + 64  # so a slice has at most 65,536 rows
+        part = np.cumsum(sizes) // PIECE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for lo, hi in zip(cuts, cuts[1:]):
             yield batch.slice(lo, hi - lo)
