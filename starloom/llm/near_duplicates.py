@@ -1,10 +1,10 @@
 """Near duplicates by a chosen-path join on word shingles.
 
 Every text becomes a sketch of up to 128 of its shingles. Sets that share a sampled token meet in a
-bucket; small buckets are compared by brute force, large ones split again on further shared tokens.
-In a large bucket a pivot stands for the sets that are all but equal to it, so a group of copies
-costs one comparison each, not all pairs. Runs with other samples repeat this until the target recall,
-and every link is checked against the whole shingle sets.
+bucket; buckets are compared by brute force, and large ones split again on further shared tokens.
+A crowded bucket gives its maximum spanning tree instead of all pairs: whatever the threshold, the
+tree's links above it join the same sets as all links above it. Runs with other samples repeat this
+until the target recall, and every link is checked against the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Chance that a run misses no more than this share of the pairs at the threshold.
 RECALL = 0.998
-#: Sets in a bucket that are compared pair by pair.
-SMALL_BUCKET = 48
+#: Largest bucket that gives all of its links, and largest that is compared by brute force at all.
+SMALL_BUCKET, CROWDED_BUCKET = 24, 4096
 #: Splits after which a bucket is dealt into small ones by chance, as its sets share too much to part.
 MAX_DEPTH = 12
 _BINS = 128
@@ -76,6 +76,35 @@ def _alike(sketches: np.ndarray, other: np.ndarray) -> np.ndarray:
     return ((sketches == other) & some).sum(axis=-1) / np.maximum(some.sum(axis=-1), 1)
 
 
+def _all_links(matrix: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar rows; among rows that are all but equal, each is linked to the first only."""
+    found: list[tuple[int, int]] = []
+    stands = np.arange(len(matrix))  # the first of a row's twins
+    for i in range(len(matrix) - 1):
+        alike = _alike(matrix[i + 1 :], matrix[i])
+        near = np.flatnonzero((alike >= _CANDIDATE) & (stands[i + 1 :] != stands[i])) + i + 1
+        found += [(int(j), i) for j in near]
+        stands[near[alike[near - i - 1] >= _TWIN]] = stands[i]
+    return found
+
+
+def _spanning_links(matrix: np.ndarray) -> list[tuple[int, int]]:
+    """The similar pairs on a maximum spanning tree of the rows, grown from the first row."""
+    found: list[tuple[int, int]] = []
+    rest, last = np.arange(1, len(matrix)), 0
+    best, via = np.full(len(rest), -1.0), np.zeros(len(rest), np.int64)
+    while len(rest):
+        alike = _alike(matrix[rest], matrix[last])
+        closer = alike > best
+        best[closer], via[closer] = alike[closer], last
+        pick = int(np.argmax(best))
+        last = int(rest[pick])
+        if best[pick] >= _CANDIDATE:
+            found.append((last, int(via[pick])))
+        rest, best, via = (np.delete(x, pick) for x in (rest, best, via))
+    return found
+
+
 def _binary(rows: np.ndarray) -> pa.Array:
     return pa.array([r.tobytes() for r in np.ascontiguousarray(rows)], pa.binary())
 
@@ -107,13 +136,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] - 1, append=bucket[-1:] + 1))
         found: list[tuple[int, int]] = []
         for lo, hi in zip(edges, edges[1:]):
-            stands = np.arange(lo, hi)  # the first of a row's twins
-            for i in range(lo, hi - 1):
-                alike = _alike(matrix[i + 1 : hi], matrix[i])
-                near = np.flatnonzero((alike >= _CANDIDATE) & (stands[i + 1 - lo :] != stands[i - lo])) + i + 1
-                found += [(int(j), i) for j in near]
-                twins = near[alike[near - i - 1] >= _TWIN]
-                stands[twins - lo] = stands[i - lo]
+            pairs = (_all_links if hi - lo <= SMALL_BUCKET else _spanning_links)(matrix[lo:hi])
+            found += [(int(lo) + i, int(lo) + j) for i, j in pairs]
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         ids = table.column("id").combine_chunks()
         return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
@@ -156,19 +180,21 @@ def _candidates(sets: DataFrame, runs: int) -> DataFrame:
             if len(on):
                 ids = batch.column("id").take(pa.array(on))
                 below = _sampled(sketches[on], batch.column("bucket").to_numpy(zero_copy_only=False)[on].view(np.uint64), 2)
-                for k in range(2):
-                    yield pa.RecordBatch.from_arrays([ids, pa.nulls(len(on), ids.type), pa.array(below[:, k].copy().view(np.int64))], ["id", "pivot", "bucket"])
+                # One and a quarter paths on average: sets at the threshold still share one, others ever fewer.
+                for path, goes in ((below[:, 0], slice(None)), (below[:, 1], below[:, 1] % np.uint64(4) == 0)):
+                    deeper = pa.array(path[goes].view(np.int64))
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.arange(len(on))[goes])), pa.nulls(len(deeper), ids.type), deeper], ["id", "pivot", "bucket"])
 
     members = sets.select("id", "sketch").mapInArrow(start, f"id {id_type}, bucket long")
     found = None
     for depth in range(MAX_DEPTH + 1):
         sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("pivot")).where("size > 1")
         shared = checkpointed(members.join(sizes, "bucket").join(sets.select("id", "sketch"), "id"))
-        large = shared.where(F.col("size") > SMALL_BUCKET)
-        small = shared.where(F.col("size") <= SMALL_BUCKET).select("id", "bucket", "sketch")
+        large = shared.where(F.col("size") > CROWDED_BUCKET)
+        small = shared.where(F.col("size") <= CROWDED_BUCKET).select("id", "bucket", "sketch")
         deeper = depth < MAX_DEPTH and not large.isEmpty()
         if depth == MAX_DEPTH:
-            dealt = F.xxhash64("bucket", F.pmod(F.xxhash64("id"), F.ceil(2 * F.col("size") / SMALL_BUCKET)))
+            dealt = F.xxhash64("bucket", F.pmod(F.xxhash64("id"), F.ceil(2 * F.col("size") / CROWDED_BUCKET)))
             small = small.union(large.select("id", dealt.alias("bucket"), "sketch"))
         pairs = small.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(_compare, f"a {id_type}, b {id_type}")
         found = pairs if found is None else found.union(pairs)
@@ -206,7 +232,8 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL, key: str = "doc_id"
     Texts with a Jaccard similarity of SIMILARITY or more between their sets of SHINGLE-word runs
     belong to one class, and so do texts that are linked through others; ``class_id`` is its lowest
     key. ``n_copies`` counts the rows with the same words, ``n_links`` the checked links to other
-    texts; among texts that are all but equal, links lead to one of them. A text of fewer words is
+    texts; among texts that are all but equal or in a crowd, only links that hold the class together
+    count. A text of fewer words is
     one shingle; one without words, or null, is a class of its own.
     """
     runs = math.ceil(math.log(1 - recall) / math.log(1 - SIMILARITY))
@@ -225,6 +252,11 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL, key: str = "doc_id"
 
 
 def without_near_duplicates(docs: DataFrame, recall: float = RECALL, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the lowest key of their class; rows with a null key stay."""
-    later = near_duplicates(docs, recall, key, text).where(F.col("class_id") < F.col(key)).select(key)
-    return docs.join(later, key, "left_anti")
+    """The rows of ``docs`` with the lowest key of their class; rows with a null key stay.
+
+    Of rows with equal keys and texts one stays.
+    """
+    classes = near_duplicates(docs, recall, key, text)
+    kept = docs.join(classes.where(F.col("class_id") < F.col(key)).select(key), key, "left_anti").select(docs.columns)
+    repeated = docs.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return kept if repeated.isEmpty() else kept.dropDuplicates([key, text])
