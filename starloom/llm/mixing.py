@@ -175,8 +175,9 @@ def mix(
     return decided.select(*kept, "size", F.coalesce("copies", F.lit(0)).alias("copies")), table
 
 
-def mixed_corpus(docs: DataFrame, members: Column, **options) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as it is taken."""
-    taken, _ = mix(docs, members, **options)
-    repeats = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("__copy")
-    return taken.where("copies > 0").select(*[F.col(f"`{c}`") for c in docs.columns if c in taken.columns], repeats).drop("__copy")
+def mixed_corpus(docs: DataFrame, members: Column, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The mix itself: every row of ``docs``, with its columns as they are, as often as it is taken."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row")
+    rows = docs.select(row, F.col(key).alias("__id"), F.col(text).alias("__text"), members.alias("__sources"))
+    taken, _ = mix(rows, F.col("__sources"), key="__id", text="__text", **options)
+    return taken.where("copies > 0").select("__row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("__row.*")

@@ -89,20 +89,29 @@ def _all_links(matrix: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _spanning_links(matrix: np.ndarray) -> list[tuple[int, int]]:
-    """The similar pairs on a maximum spanning tree of the rows, grown from the first row."""
+    """The similar pairs on a maximum spanning tree of the rows, and each row with its most central partner.
+
+    Sketches are not exact, so a tree's link near the threshold may fail the later check. A row that
+    resembles many others is the likeliest to pass it.
+    """
+    alike = np.stack([_alike(matrix, row).astype(np.float32) for row in matrix])
+    np.fill_diagonal(alike, 0)
     found: list[tuple[int, int]] = []
-    rest, last = np.arange(1, len(matrix)), 0
-    best, via = np.full(len(rest), -1.0), np.zeros(len(rest), np.int64)
-    while len(rest):
-        alike = _alike(matrix[rest], matrix[last])
-        closer = alike > best
-        best[closer], via[closer] = alike[closer], last
-        pick = int(np.argmax(best))
-        last = int(rest[pick])
-        if best[pick] >= _CANDIDATE:
-            found.append((last, int(via[pick])))
-        rest, best, via = (np.delete(x, pick) for x in (rest, best, via))
-    return found
+    best, via, inside = alike[0].copy(), np.zeros(len(alike), np.int64), np.zeros(len(alike), bool)
+    inside[0] = True
+    for _ in range(len(alike) - 1):
+        last = int(np.argmax(np.where(inside, -1, best)))
+        inside[last] = True
+        if best[last] >= _CANDIDATE:
+            found.append((last, int(via[last])))
+        closer = (alike[last] > best) & ~inside
+        best[closer], via[closer] = alike[last][closer], last
+    near = alike >= _CANDIDATE
+    central = (alike * near).sum(axis=1)
+    for i in np.flatnonzero(near.any(axis=1)):
+        rivals = np.flatnonzero(near[i] & (alike[i] >= alike[i].max() - 0.1))
+        found.append((int(i), int(rivals[np.argmax(central[rivals])])))
+    return list({(max(pair), min(pair)) for pair in found})
 
 
 def _binary(rows: np.ndarray) -> pa.Array:

@@ -230,12 +230,7 @@ def rejecting_rule(rules: Sequence[Rule]) -> Column:
     return verdict
 
 
-def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with their text counts, ``base_failed``, ``rule`` and ``kept``.
-
-    ``rule`` is the learned rule that rejects the text, or null. Repeated rows are judged alike.
-    """
-    rules = learn_rules(docs, labels, key, text)
+def _judged(docs: DataFrame, rules: Sequence[Rule], text: str) -> DataFrame:
     return (
         with_text_counts(docs, text)
         .withColumn("base_failed", base_failed())
@@ -244,8 +239,17 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     )
 
 
+def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with their text counts, ``base_failed``, ``rule`` and ``kept``.
+
+    ``rule`` is the learned rule that rejects the text, or null. Repeated rows are judged alike.
+    """
+    return _judged(docs, learn_rules(docs, labels, key, text), text)
+
+
 def accepted(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns."""
+    """The rows of ``docs`` that the rules keep, with all their columns as they are."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"), F.col(text).alias("__text"))
     # The row number holds the filter above the projection; pushed below, it would count all words again.
-    judged = judge(docs, labels, key, text).withColumn("__row", F.monotonically_increasing_id())
-    return judged.where("kept and __row >= 0").select(*[F.col(f"`{c}`") for c in docs.columns])
+    judged = _judged(rows, learn_rules(docs, labels, key, text), "__text").withColumn("__at", F.monotonically_increasing_id())
+    return judged.where("kept and __at >= 0").select("__row.*")
