@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom import config
 from starloom.operators.store import TableStore, new_run_id
-from starloom.plans import analytics, kpis, quality, scenarios, source_checks
+from starloom.plans import analytics, customers, kpis, quality, reconciliation, scenarios, source_checks
 from starloom.plans.schemas import COLUMNS
 from starloom.plans.warehouse import (
     LoadInterrupted,
@@ -28,8 +28,8 @@ from starloom.plans.warehouse import (
     warehouse_store,
 )
 from starloom.session import checkpoint_root
-from starloom.sources.reader import read_sources
-from starloom.sources.staging import empty_like, retention_report, stage_sources
+from starloom.sources.reader import extracts_version, read_sources
+from starloom.sources.staging import empty_like, expire_staged, stage_sources
 
 RUN_DATE = config.DEFAULT_RUN_DATE
 # Country codes compared by the region margin ratio job.
@@ -52,11 +52,12 @@ def warehouse_root(spark: SparkSession, source_dir: str, run_date: _dt.date = RU
 def warehouse(spark: SparkSession, source_dir: str, run_date: _dt.date = RUN_DATE) -> dict[str, DataFrame]:
     """The published warehouse of ``source_dir`` for ``run_date``, loading it first if needed.
 
+    It is loaded when there is none yet, and again when the extracts have changed since.
     The fact keeps its ``order_year`` partition column so date filters can prune.
     """
     root = warehouse_root(spark, source_dir, run_date)
     tables = read_warehouse(spark, root, keep_partitions=True)
-    if set(config.WAREHOUSE_TABLES) - tables.keys():
+    if set(config.WAREHOUSE_TABLES) - tables.keys() or not tables.loaded_from(extracts_version(spark, source_dir)):
         run_daily_load(spark, source_dir, root, run_date)
         tables = read_warehouse(spark, root, keep_partitions=True)
     return tables
@@ -141,9 +142,9 @@ def staging_retention(spark: SparkSession, source_dir: str, keep_days: int = 7)
     older = RUN_DATE - _dt.timedelta(days=keep_days + 1)
     stage_sources(spark, sources, store, older, new_run_id())
     stage_sources(spark, sources, store, RUN_DATE, new_run_id())
-    report = retention_report(store, RUN_DATE, keep_days)
-    store.retire([r["run_id"] for r in report.where("status = 'expired'").select("run_id").distinct().collect()])
-    return report.drop("run_id", "path")
+    report = expire_staged(store, RUN_DATE, keep_days)
+    rows = [(r["table_name"], r["run_date"], r["row_count"], r["status"]) for r in report]
+    return spark.createDataFrame(rows, "table_name string, run_date date, row_count long, status string")
 
 
 def customer_upsert_second_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -428,6 +429,17 @@ def approx_ticket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_ticket_quantiles(warehouse(spark, source_dir))
 
 
+def customer_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per sales channel and customer type (store or person)."""
+    src = _sources(spark, source_dir)
+    return customers.channel_mix(warehouse(spark, source_dir), src["order_head"], src["customer_account"])
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months."""
+    return customers.cohort_retention(warehouse(spark, source_dir))
+
+
 def margin_alert(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.margin_alert(warehouse(spark, source_dir))
 
@@ -455,6 +467,12 @@ def dq_discount_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.discount_buckets(warehouse(spark, source_dir))
 
 
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source lines against loaded and rejected lines and their amounts, per order month."""
+    src = _sources(spark, source_dir)
+    return reconciliation.reconcile(warehouse(spark, source_dir), src["order_line"], src["order_head"])
+
+
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_unique_keys(warehouse(spark, source_dir))
 

@@ -21,8 +21,8 @@ from starloom import config
 
 
 def small_enough(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (counted, not estimated)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows (counted in parallel, not estimated)."""
+    return df.count() <= max_rows
 
 
 def hot_keys(

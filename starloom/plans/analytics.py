@@ -32,7 +32,7 @@ def _year_month(date_key: str = "date_key") -> list[F.Column]:
 
 def _attach(agg: DataFrame, wh: Tables, dim: str, key: str, cols: list[str]) -> DataFrame:
     d = wh[dim].select(F.col(key).alias(f"__{key}"), *cols)
-    return lookup(agg, d, key, f"__{key}", dim_rows=known_rows(wh, dim))
+    return lookup(agg, d, key, f"__{key}", dim_rows=known_rows(wh, dim), skew_split=False)
 
 
 def top_customers(wh: Tables, k: int = 20) -> DataFrame:

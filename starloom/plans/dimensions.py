@@ -164,7 +164,7 @@ def dim_sales_person_source(
         F.col("business_entity_id").cast("long").alias("sales_person_id"),
         F.col("territory_id").cast("int").alias("rep_territory"),
         cents(
-            F.coalesce(F.col("sales_quota").cast("decimal(19,4)"), F.lit(0).cast("decimal(19,4)")), 14
+            F.coalesce(F.nullif(F.trim(F.col("sales_quota").cast("string")), F.lit("")).cast("decimal(19,4)"), F.lit(0).cast("decimal(19,4)")), 14
         ).alias("quota"),
     )
     people = person_names(person)

@@ -176,6 +176,12 @@ def classify_lines(
     )
 
 
+def exact_total() -> F.Column:
+    """A line's total before its one rounding: the price in cents, times quantity, less the discount."""
+    less = F.lit(1).cast("decimal(1,0)") - rate(F.col("discount_rate"))
+    return cents(F.col("unit_price_raw"), 12) * F.col("quantity").cast("decimal(10,0)") * less
+
+
 def fact_rows(classified: DataFrame) -> DataFrame:
     """Fact rows with measures: unit price rounded to cents first, each measure rounded once."""
     ok = classified.where(F.col("reason").isNull())
@@ -184,7 +190,7 @@ def fact_rows(classified: DataFrame) -> DataFrame:
     r = rate(F.col("discount_rate"))
     c = F.col("unit_cost")
     extended = p * q
-    total_exact = p * q * (F.lit(1).cast("decimal(1,0)") - r)
+    total_exact = exact_total()
     return ok.select(
         F.col("order_line").alias("sales_key"),
         date_key(F.col("order_day")).alias("date_key"),

@@ -32,8 +32,8 @@ from starloom.operators.upsert import insert_missing, upsert
 from starloom.plans import dimensions as D
 from starloom.plans.fact import classify_lines, fact_rows, quarantine_rows
 from starloom.plans.schemas import COLUMNS, SCHEMAS
-from starloom.sources.reader import Reader, read_sources
-from starloom.sources.staging import stage_sources, staging_store
+from starloom.sources.reader import Reader, extracts_version, read_sources
+from starloom.sources.staging import expire_staged, stage_sources, staging_store
 
 
 class LoadInterrupted(RuntimeError):
@@ -56,11 +56,16 @@ def warehouse_store(spark: SparkSession, root: str) -> TableStore:
 
 
 class WarehouseTables(dict):
-    """Warehouse tables by name, with the row counts their writes recorded."""
+    """Warehouse tables by name, with the row counts their writes recorded and the load of the fact."""
 
-    def __init__(self, tables: dict[str, DataFrame], row_counts: dict[str, int]):
+    def __init__(self, tables: dict[str, DataFrame], row_counts: dict[str, int], run_id: str = ""):
         super().__init__(tables)
         self.row_counts = dict(row_counts)
+        self.run_id = run_id
+
+    def loaded_from(self, version: str) -> bool:
+        """Whether the fact comes from extracts of this version (see ``extracts_version``)."""
+        return self.run_id.endswith(f"-{version}")
 
 
 def read_warehouse(spark: SparkSession, root: str, *, keep_partitions: bool = False) -> WarehouseTables:
@@ -84,7 +89,9 @@ def read_warehouse(spark: SparkSession, root: str, *, keep_partitions: bool = Fa
             extra = ["order_year"] if keep_partitions and "order_year" in df.columns else []
             df = df.select(*COLUMNS[name], *extra)
         tables[name] = df
-    return WarehouseTables(tables, {name: e["row_count"] for name, e in entries.items()})
+    return WarehouseTables(
+        tables, {name: e["row_count"] for name, e in entries.items()}, entries.get("fact_sales", {}).get("run_id", "")
+    )
 
 
 def dimension_snapshots(
@@ -209,9 +216,13 @@ def run_daily_load(
 
     ``gate`` sees the unpublished tables and may raise to stop the publish.
     ``stop_after`` names a step ("staging", a table name) after which the load
-    raises :class:`LoadInterrupted` without publishing.
+    raises :class:`LoadInterrupted` without publishing.  The run id ends with the
+    version of the extracts in ``source_dir``, so readers can tell a stale warehouse.
+    Staged copies older than seven run days are withdrawn after the publish.
     """
     run_id = new_run_id()
+    if reader is None and source_dir is not None:
+        run_id += f"-{extracts_version(spark, source_dir)}"
     seconds: dict[str, float] = {}
     clock = time.perf_counter()
     sources = read_sources(spark, source_dir, reader=reader)
@@ -250,6 +261,7 @@ def run_daily_load(
     if gate is not None:
         gate(tables)
     store.publish([(t, p, n) for t, (p, n) in written.items()], run_date, run_id)
+    expire_staged(staging_store(spark, root), run_date)
     return LoadResult(
         run_id=run_id,
         run_date=run_date,

@@ -82,14 +82,14 @@ def consolidate(tags: set[str]) -> str:
 
 
 def vote_sample(
-    df: DataFrame, sample_rows: int = config.INFERENCE_SAMPLE_ROWS, merge_factor: int = 1000
+    df: DataFrame, sample_rows: int = config.INFERENCE_SAMPLE_ROWS, max_tasks: int = 2000
 ) -> DataFrame:
     """The rows that vote: first ``sample_rows`` in (all columns, ascending, NULLs first) order.
 
     A plain top-k sends ``sample_rows`` rows per input partition to one task,
     which is too much for a table with hundreds of thousands of partitions.
-    So the cut-off is found on the first column alone: input partitions are
-    merged ``merge_factor`` at a time (no shuffle) before the top-k, and only
+    So the cut-off is found on the first column alone, by at most ``max_tasks``
+    tasks that each read several partitions of such a table (no shuffle), and only
     rows at or below the cut-off (a filter parquet can push down) are then
     sorted on every column.  The result is the same rows.
     """
@@ -98,7 +98,7 @@ def vote_sample(
     keys = [
         r[0]
         for r in df.select(first)
-        .coalesce(_merged_partitions(df, merge_factor))
+        .coalesce(max_tasks)
         .orderBy(F.col(first).asc_nulls_first())
         .limit(sample_rows)
         .collect()
@@ -110,11 +110,6 @@ def vote_sample(
     return df.where(keep).orderBy(*order).limit(sample_rows)
 
 
-def _merged_partitions(df: DataFrame, merge_factor: int) -> int:
-    """Partition count after merging ``merge_factor`` scan partitions into one (planning only, no job)."""
-    return max(1, df.rdd.getNumPartitions() // merge_factor)
-
-
 def infer_types(
     df: DataFrame,
     sample_rows: int = config.INFERENCE_SAMPLE_ROWS,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom import config
 
@@ -40,6 +41,17 @@ def jdbc_reader(url: str, properties: dict[str, str], partitioning: dict[str, di
     return read
 
 
+def extracts_version(spark: SparkSession, source_dir: str, tables: Iterable[str] = config.SOURCE_TABLES) -> str:
+    """A short text that changes when a file of the extracts is added, removed or replaced.
+
+    It comes from the files' names, sizes and modification times; none is opened.
+    """
+    paths = [f"{source_dir.rstrip('/')}/{t}.parquet" for t in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    row = files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length")), F.count(F.lit(1))).first()
+    return f"{(row[0] or 0) & (2**64 - 1):016x}{row[1]}"
+
+
 def read_sources(
     spark: SparkSession,
     source_dir: str | None = None,

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import config
@@ -76,3 +76,13 @@ def retention_report(store: TableStore, run_date: _dt.date, keep_days: int = 7)
         "row_count",
         F.when(F.col("run_date") >= F.lit(cutoff), F.lit("keep")).otherwise(F.lit("expired")).alias("status"),
     )
+
+
+def expire_staged(store: TableStore, run_date: _dt.date, keep_days: int = 7) -> list[Row]:
+    """Withdraw the staged snapshots that ``retention_report`` calls expired; return its rows.
+
+    Read before anything is withdrawn, the rows still list the expired snapshots.
+    """
+    report = retention_report(store, run_date, keep_days).collect()  # a row for each staged table and run
+    store.retire(sorted({r["run_id"] for r in report if r["status"] == "expired"}))
+    return report

@@ -1,19 +1,14 @@
 """Order lines as a stream: the sales fact and revenue per order day kept current.
 
-Both jobs read order lines as a stream and everything else as static tables
-(orders with their dimension keys are materialised once, so a micro-batch
-only joins against a prepared table).  Lines are classified exactly as the
-batch fact does it, so a late line, however late, lands on its order's day.
-
-* :func:`start_fact_stream` appends each micro-batch's fact rows as a new part
-  of a table store.  A part is named by its batch id and a replayed batch
-  whose part is already published is skipped, so a restart from the
-  checkpoint neither loses nor repeats lines; repeated rows are collapsed when
-  the parts are read (:func:`streamed_fact`).
-* :func:`start_revenue_by_day_stream` deduplicates repeated lines with a
-  watermark on ``modified_at`` (copies share it, so the dedupe state only spans
-  the watermark delay), aggregates revenue per order day (one state row per
-  day) and publishes the complete, bounded result after every batch.
+Both come from one stream that reads order lines; everything else is static (orders with their
+dimension keys are materialised once, so a micro-batch only joins against a prepared table). Lines
+are classified exactly as the batch fact does it, so a late line, however late, lands on its
+order's day.
+
+Each micro-batch keeps the lines that no other batch has brought yet and publishes two parts
+together: their fact rows, and what they add to each order day. A part is named by the stream's id
+and the batch number. A replayed batch therefore replaces its own parts, while a new stream on the
+same store adds to what is there: lines are neither lost nor counted twice.
 """
 
 from __future__ import annotations
@@ -26,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom import config
-from starloom.functions import date_key_to_date
+from starloom.functions import date_key_to_date, money_sum
 from starloom.operators.store import TableStore, new_run_id
 from starloom.plans.fact import classify, fact_rows, keyed_orders, line_columns
+from starloom.plans.schemas import SCHEMAS
 
 FACT_PART = "fact_stream_part/"
-DAILY = "revenue_by_day"
+DAILY_PART = "revenue_stream_part/"
 
 
 def prepare_orders(store: TableStore, order_head: DataFrame, dims: dict[str, DataFrame],
@@ -43,24 +39,37 @@ def prepare_orders(store: TableStore, order_head: DataFrame, dims: dict[str, Dat
     return store.spark.read.parquet(path)
 
 
-def _published_batch(store: TableStore, name: str) -> bool:
-    return name in store.current_entries()
+def _parts(store: TableStore, prefix: str, other_than: str = "") -> list[str]:
+    return [e["path"] for name, e in store.current_entries().items() if name.startswith(prefix) and name != other_than]
 
 
 def fact_batch_writer(
-    store: TableStore, orders: DataFrame, dims: dict[str, DataFrame], run_date: _dt.date = config.DEFAULT_RUN_DATE
+    store: TableStore,
+    orders: DataFrame,
+    dims: dict[str, DataFrame],
+    checkpoint: str,
+    run_date: _dt.date = config.DEFAULT_RUN_DATE,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's fact rows as an idempotent part."""
+    """A ``foreachBatch`` function that adds each batch's new lines to the fact and to the daily sums."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        name = f"{FACT_PART}{batch_id:010d}"
-        if _published_batch(store, name):
-            return
-        lines = line_columns(batch).dropDuplicates(["order_line"])
-        facts = fact_rows(classify(lines, orders, dims))
+        spark = store.spark
+        stream = spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]  # stays the same over restarts
+        part = f"{stream}/{batch_id:010d}"
+        facts = fact_rows(classify(line_columns(batch).dropDuplicates(["order_line"]), orders, dims))
+        earlier = _parts(store, FACT_PART, other_than=FACT_PART + part)
+        if earlier:
+            known = spark.read.schema(SCHEMAS["fact_sales"]).parquet(*earlier).select("order_line")
+            facts = facts.join(known, "order_line", "left_anti").select(facts.columns)
         run_id = new_run_id()
-        path, rows = store.write(name, facts, run_id)
-        store.publish([(name, path, rows)], run_date, run_id)
+        path, rows = store.write(FACT_PART + part, facts, run_id)
+        added = spark.read.schema(SCHEMAS["fact_sales"]).parquet(path).groupBy("date_key").agg(
+            money_sum("total_amount").alias("revenue"),
+            money_sum("margin_amount").alias("margin"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+        daily_path, days = store.write(DAILY_PART + part, added, run_id)
+        store.publish([(FACT_PART + part, path, rows), (DAILY_PART + part, daily_path, days)], run_date, run_id)
 
     return write_batch
 
@@ -74,8 +83,8 @@ def start_fact_stream(
     *,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start maintaining the sales fact from a stream of order lines."""
-    writer = line_stream.writeStream.foreachBatch(fact_batch_writer(store, orders, dims)).option(
+    """Start maintaining the sales fact and the daily revenue from a stream of order lines."""
+    writer = line_stream.writeStream.foreachBatch(fact_batch_writer(store, orders, dims, checkpoint)).option(
         "checkpointLocation", checkpoint
     )
     if available_now:
@@ -84,63 +93,19 @@ def start_fact_stream(
 
 
 def streamed_fact(store: TableStore) -> DataFrame | None:
-    """The fact maintained by the stream: all published parts, one row per line."""
-    parts = [e["path"] for t, e in store.current_entries().items() if t.startswith(FACT_PART)]
-    if not parts:
-        return None
-    # A repeated line yields an identical fact row in whichever part it lands.
-    return store.spark.read.parquet(*parts).distinct()
-
-
-def revenue_by_day_frame(
-    line_stream: DataFrame, orders: DataFrame, dims: dict[str, DataFrame], dedupe_delay: str = "1 day"
-) -> DataFrame:
-    """Streaming revenue, margin and line count per order day (``date_key``)."""
-    # Watermarks need a zoned timestamp; the cast keeps the order of the wall-clock values.
-    lines = line_columns(line_stream, keep=("modified_at",)).withColumn(
-        "modified_at", F.col("modified_at").cast("timestamp_ltz")
-    )
-    deduped = lines.withWatermark("modified_at", dedupe_delay).dropDuplicatesWithinWatermark(["order_line"])
-    facts = fact_rows(classify(deduped.drop("modified_at"), orders, dims, skew_split=False))
-    return facts.groupBy("date_key").agg(
-        F.sum("total_amount").cast("decimal(38,2)").alias("revenue"),
-        F.sum("margin_amount").cast("decimal(38,2)").alias("margin"),
-        F.count(F.lit(1)).cast("long").alias("lines"),
-    )
-
-
-def start_revenue_by_day_stream(
-    line_stream: DataFrame,
-    orders: DataFrame,
-    dims: dict[str, DataFrame],
-    store: TableStore,
-    checkpoint: str,
-    *,
-    dedupe_delay: str = "1 day",
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start keeping revenue per order day current; each batch publishes the full (bounded) table."""
-    frame = revenue_by_day_frame(line_stream, orders, dims, dedupe_delay)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"{batch_id:010d}-{new_run_id()}"
-        path, rows = store.write(DAILY, batch, run_id)
-        store.publish([(DAILY, path, rows)], config.DEFAULT_RUN_DATE, run_id)
-
-    writer = (
-        frame.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """The fact maintained by the stream, one row per line; None before the first batch."""
+    parts = _parts(store, FACT_PART)
+    return store.spark.read.schema(SCHEMAS["fact_sales"]).parquet(*parts) if parts else None
 
 
 def revenue_by_day(store: TableStore) -> DataFrame | None:
-    """The latest published revenue-per-day table with the day as a date."""
-    table = store.read(DAILY)
-    if table is None:
+    """Revenue, margin and lines per order day over all batches; None before the first one."""
+    parts = _parts(store, DAILY_PART)
+    if not parts:
         return None
-    return table.select(date_key_to_date(F.col("date_key")).alias("order_day"), "revenue", "margin", "lines")
+    return store.spark.read.parquet(*parts).groupBy(date_key_to_date(F.col("date_key")).alias("order_day")).agg(
+        money_sum("revenue").alias("revenue"), money_sum("margin").alias("margin"), F.sum("lines").alias("lines")
+    )
 
 
 def line_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int = 1) -> DataFrame:

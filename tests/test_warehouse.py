@@ -97,6 +97,13 @@ def source_dir(spark, tmp_path_factory):
     return base
 
 
+@pytest.fixture(scope="module")
+def loaded(spark, source_dir):
+    root = f"{source_dir}-warehouse"
+    run_daily_load(spark, source_dir, root, RUN)
+    return root
+
+
 def _load(spark, source_dir, root, **kw):
     return run_daily_load(spark, source_dir, root, RUN, **kw)
 
@@ -186,3 +193,110 @@ def test_foreign_key_check_agrees_for_broadcast_and_per_key_checks(spark, source
     for limit in (1_000_000, 0, 1):
         got = [tuple(r) for r in quality.check_foreign_keys(wh, max_broadcast_rows=limit).collect()]
         assert sorted(got) == sorted(expected)
+
+
+def test_kpis_by_hand(spark, loaded):
+    from starloom.plans import kpis
+
+    wh = read_warehouse(spark, loaded)
+    assert kpis.total_revenue(wh).first()[0] == D("47.53")  # 27.03 + 10.00 + 10.50
+    assert kpis.total_margin(wh).first()[0] == D("31.53")  # 15.03 + 6.00 + 10.50
+    assert kpis.avg_ticket(wh).first()[0] == pytest.approx(23.765)  # two orders
+    # Two products share a name and count as one; neither has a category.
+    assert [tuple(r) for r in kpis.top_products(wh, 10).collect()] == [("Widget", D("47.53"))]
+    assert [r[0] for r in kpis.margin_by_category(wh).collect()] == [None]
+
+
+def test_checks_find_violations(spark, loaded):
+    from pyspark.sql import functions as F
+
+    from starloom.plans import quality
+
+    wh = read_warehouse(spark, loaded)
+    fact = wh["fact_sales"]
+    wh["dim_customer"] = wh["dim_customer"].union(wh["dim_customer"].where("customer_id = 7"))
+    wh["fact_sales"] = fact.withColumn("date_key", F.when(F.col("order_line") != 10, F.col("date_key"))).withColumn(
+        "product_key", F.when(F.col("order_line") == 20, F.lit(999)).otherwise(F.col("product_key"))
+    )
+    unique = {(r[0], r[1]): r[2] for r in quality.check_unique_keys(wh).collect()}
+    assert unique["dim_customer", "customer_id"] == 1 and unique["dim_product", "product_id"] == 0
+    nulls = {(r[0], r[1]): r[2] for r in quality.check_not_null(wh).collect()}
+    assert nulls["fact_sales", "date_key"] == 1
+    refs = {(r[0], r[1]): r[2] for r in quality.check_foreign_keys(wh).collect()}
+    assert refs["fact_sales", "product_key"] == 1
+    assert quality.null_keys(wh).first().asDict() == {"null_date_key": 1, "null_customer_key": 0, "null_product_key": 0}
+
+
+def test_failing_gate_leaves_the_old_warehouse(spark, source_dir, loaded):
+    from starloom.plans import quality
+
+    before = read_warehouse(spark, loaded).run_id
+
+    def gate(tables):
+        quality.assert_quality({**tables, "dim_customer": tables["dim_customer"].union(tables["dim_customer"])})
+
+    with pytest.raises(quality.QualityGateError):
+        _load(spark, source_dir, loaded, gate=gate)
+    assert read_warehouse(spark, loaded).run_id == before
+
+
+def test_changed_extracts_are_loaded_again(spark, workdir):
+    from starloom import jobs
+
+    rows = _rows()
+    for table, content in rows.items():
+        spark.createDataFrame(content, SCHEMAS[table]).coalesce(1).write.parquet(f"{workdir}/{table}.parquet")
+    assert jobs.kpi_total_revenue(spark, workdir).first()[0] == D("47.53")
+    first = jobs.warehouse(spark, workdir).run_id
+    assert jobs.warehouse(spark, workdir).run_id == first  # nothing has changed
+    fewer = [r for r in rows["order_line"] if r[1] != 20]
+    spark.createDataFrame(fewer, SCHEMAS["order_line"]).coalesce(1).write.mode("overwrite").parquet(f"{workdir}/order_line.parquet")
+    assert jobs.kpi_total_revenue(spark, workdir).first()[0] == D("37.03")
+
+
+def test_stream_counts_late_and_repeated_lines_once(spark, source_dir, loaded, workdir):
+    from starloom.operators.store import TableStore
+    from starloom.streaming import order_lines as stream
+
+    wh = read_warehouse(spark, loaded)
+    store = TableStore(spark, f"{workdir}/store")
+    orders = stream.prepare_orders(store, spark.read.parquet(f"{source_dir}/order_head.parquet"), wh)
+    lines = {r[1]: r for r in _rows()["order_line"]}
+
+    def arrive(name, *rows):
+        spark.createDataFrame(rows, SCHEMAS["order_line"]).coalesce(1).write.parquet(f"{workdir}/landing/{name}")
+
+    def run(checkpoint):
+        source = stream.line_stream(spark, f"{workdir}/landing/*", lines_schema)
+        stream.start_fact_stream(source, orders, wh, store, f"{workdir}/{checkpoint}").awaitTermination()
+
+    def state():
+        days = {str(r["order_day"]): (r["revenue"], r["lines"]) for r in stream.revenue_by_day(store).collect()}
+        return days, sorted(r[0] for r in stream.streamed_fact(store).select("order_line").collect())
+
+    lines_schema = spark.createDataFrame([], SCHEMAS["order_line"]).schema
+    arrive("a", lines[10], lines[20])
+    run("first")
+    weeks_older = (*lines[11][:-1], T(2023, 11, 1))
+    arrive("b", weeks_older, lines[10])
+    run("first")
+    everything = ({"2024-02-29": (D("37.03"), 2), "2024-03-01": (D("10.50"), 1)}, [10, 11, 20])
+    assert state() == everything
+    run("second")  # a new stream reads all files again into the same store
+    assert state() == everything
+
+
+def test_reconciliation_and_channels_by_hand(spark, source_dir, loaded):
+    from starloom.plans import customers, reconciliation
+
+    wh = read_warehouse(spark, loaded)
+    line, head, account = (spark.read.parquet(f"{source_dir}/{t}.parquet") for t in ("order_line", "order_head", "customer_account"))
+    got = {(r[0], r[1]): tuple(r)[2:] for r in reconciliation.reconcile(wh, line, head).collect()}
+    assert got == {
+        (2024, 2): (3, 1, 2, 0, D("37.03"), D("0.00")),
+        (2024, 3): (3, 0, 1, 2, D("10.50"), D("2.00")),
+        (1900, 1): (1, 0, 0, 1, D("0.00"), D("1.00")),
+        (None, None): (1, 0, 0, 1, D("0.00"), D("1.00")),
+    }
+    mix = {(r[0], r[1]): r[2] for r in customers.channel_mix(wh, head, account).collect()}
+    assert mix == {("Retail", "person"): D("37.03"), ("Online", "store"): D("10.50")}
