@@ -216,3 +216,21 @@ def test_main_text(spark):
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", "<p>cut <b"), (5, "u", "plain text")], "page_id long, url string, html string")
     found = {r.page_id: r.text for r in main_text.extract(pages).collect()}
     assert found == {1: expected, 2: "", 3: "", 4: "cut", 5: "plain text"}
+
+
+def test_personal_data_patterns_on_odd_texts():
+    """Finds equal those of the plain patterns, and very long words or numbers stay cheap."""
+    import itertools
+    import re
+
+    from starloom.llm.personal_data import holds, pattern_spans
+
+    mail = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for parts in itertools.product(["a", "@", ".", "_", "7", " "], repeat=6):
+        text = "".join(parts) + "b.c_d@e.f"
+        assert [s[:2] for s in pattern_spans(text) if s[2] == "email"] == [m.span() for m in mail.finditer(text)], text
+    for parts in itertools.product(["1", ".", "256", "1.2", " "], repeat=5):
+        text = "".join(parts)
+        assert [s[:2] for s in pattern_spans(text) if s[2] == "ip"] == [m.span() for m in address.finditer(text) if holds("ip", m[0])], text
+    assert pattern_spans("x" * 300_000 + " @ " + "9" * 300_000 + ".1.1.1 " + "0" * 5000 + "1.2.3.4") == [(600_010, 605_017, "ip")]
