@@ -2,19 +2,20 @@
 
 Every text becomes a sketch of up to 128 of its shingles. Sets that share a sampled token meet in a
 bucket; buckets are compared by brute force, and large ones split again on further shared tokens.
-A crowded bucket gives its maximum spanning tree instead of all pairs: whatever the threshold, the
-tree's links above it join the same sets as all links above it. Runs with other samples repeat this
-until the target recall, and every link is checked against the whole shingle sets.
+Runs with other samples repeat this until the target recall. Sketches only tell which texts belong to
+one group, by links that hold it together; inside a group all texts are compared by their whole
+shingle sets, so that an estimate never decides on a link.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
@@ -25,13 +26,17 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Chance that a run misses no more than this share of the pairs at the threshold.
 RECALL = 0.998
-#: Largest bucket that gives all of its links, and largest that is compared by brute force at all.
-SMALL_BUCKET, CROWDED_BUCKET = 24, 4096
+#: Most texts with a shingle that are counted pair by pair; where more have it, a matrix product counts them.
+SMALL_BUCKET = 24
+#: Largest bucket that is compared by brute force at once.
+CROWDED_BUCKET = 4096
+#: Words and texts of a part of a group; a larger group is compared part by part.
+PART_WORDS, PART_TEXTS = 1 << 20, 1024
 #: Splits after which a bucket is dealt into small ones by chance, as its sets share too much to part.
 MAX_DEPTH = 12
 _BINS = 128
 #: Sketches agree to a few hundredths with the sets: candidates lie above the first, twins above the second.
-_CANDIDATE, _TWIN = SIMILARITY - 0.1, SIMILARITY + 0.1
+_CANDIDATE, _TWIN = SIMILARITY - 0.15, SIMILARITY + 0.1
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -70,103 +75,128 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, _BINS)
 
 
+def _column(table: pa.Table, name: str) -> pa.Array:
+    return pa.concat_arrays(table.column(name).chunks) if table.num_rows else pa.array([], table.schema.field(name).type)
+
+
 def _alike(sketches: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Estimated Jaccard similarity of sketches."""
     some = (sketches | other) > 0
     return ((sketches == other) & some).sum(axis=-1) / np.maximum(some.sum(axis=-1), 1)
 
 
-def _all_links(matrix: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of similar rows; among rows that are all but equal, each is linked to the first only."""
+def _forest(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join the same of ``n`` rows as all links; ``near`` tells which of some rows a row is linked to."""
     found: list[tuple[int, int]] = []
-    stands = np.arange(len(matrix))  # the first of a row's twins
-    for i in range(len(matrix) - 1):
-        alike = _alike(matrix[i + 1 :], matrix[i])
-        near = np.flatnonzero((alike >= _CANDIDATE) & (stands[i + 1 :] != stands[i])) + i + 1
-        found += [(int(j), i) for j in near]
-        stands[near[alike[near - i - 1] >= _TWIN]] = stands[i]
+    left, ahead = np.arange(n), []
+    while len(left):
+        if ahead:
+            row = ahead.pop()
+        else:
+            row, left = int(left[0]), left[1:]
+        linked = near(row, left)
+        if linked.any():
+            reached = left[linked].tolist()
+            found += [(other, row) for other in reached]
+            ahead += reached
+            left = left[~linked]
     return found
 
 
-def _spanning_links(matrix: np.ndarray) -> list[tuple[int, int]]:
-    """The similar pairs on a maximum spanning tree of the rows, and each row with its most central partner.
+def _sketch_links(matrix: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join all rows with similar sketches."""
 
-    Sketches are not exact, so a tree's link near the threshold may fail the later check. A row that
-    resembles many others is the likeliest to pass it.
-    """
-    alike = np.stack([_alike(matrix, row).astype(np.float32) for row in matrix])
-    np.fill_diagonal(alike, 0)
-    found: list[tuple[int, int]] = []
-    best, via, inside = alike[0].copy(), np.zeros(len(alike), np.int64), np.zeros(len(alike), bool)
-    inside[0] = True
-    for _ in range(len(alike) - 1):
-        last = int(np.argmax(np.where(inside, -1, best)))
-        inside[last] = True
-        if best[last] >= _CANDIDATE:
-            found.append((last, int(via[last])))
-        closer = (alike[last] > best) & ~inside
-        best[closer], via[closer] = alike[last][closer], last
-    near = alike >= _CANDIDATE
-    central = (alike * near).sum(axis=1)
-    for i in np.flatnonzero(near.any(axis=1)):
-        rivals = np.flatnonzero(near[i] & (alike[i] >= alike[i].max() - 0.1))
-        found.append((int(i), int(rivals[np.argmax(central[rivals])])))
-    return list({(max(pair), min(pair)) for pair in found})
+    def near(row: int, others: np.ndarray) -> np.ndarray:
+        gapless = len(others) and others[-1] - others[0] + 1 == len(others)
+        return _alike(matrix[others[0] : others[-1] + 1] if gapless else matrix[others], matrix[row]) >= _CANDIDATE
+
+    return _forest(len(matrix), near)
+
+
+def _similar(words: Words) -> np.ndarray:
+    """For each pair of texts whether their whole shingle sets reach the similarity."""
+    n, values = len(words.first) - 1, _shingles(words)
+    row, shingle = (values >> np.uint64(48)).astype(np.int64), values << np.uint64(16)
+    size = np.bincount(row, minlength=n)
+    order = np.argsort(shingle, kind="stable")
+    row, shingle = row[order], shingle[order]
+    holders = np.diff(np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1], [True]]))) if len(row) else np.zeros(0, np.int64)
+    many = np.repeat(holders > SMALL_BUCKET, holders)
+    common = np.zeros((n, n), np.float32)
+    few, own = row[~many], shingle[~many]
+    for apart in range(1, min(n, SMALL_BUCKET)):
+        at = np.flatnonzero(own[apart:] == own[:-apart])
+        if not len(at):
+            break
+        np.add.at(common.reshape(-1), few[at] * n + few[at + apart], 1)
+    common += common.T
+    often, number = row[many], np.repeat(np.cumsum(holders > SMALL_BUCKET) - 1, holders)[many]
+    for lo in range(0, int(number[-1]) + 1 if len(number) else 0, 4096):
+        a, b = np.searchsorted(number, [lo, lo + 4096])
+        held = np.zeros((n, int(number[b - 1]) + 1 - lo), np.float32)
+        held[often[a:b], number[a:b] - lo] = 1
+        common += held @ held.T
+    similar = common >= SIMILARITY * (size[:, None] + size - common)
+    np.fill_diagonal(similar, False)
+    return similar
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
     return pa.array([r.tobytes() for r in np.ascontiguousarray(rows)], pa.binary())
 
 
+def _whole(words: Words) -> np.ndarray:
+    """A hash of all words of each text, in their order."""
+    place = np.arange(len(words.hashes), dtype=np.uint64) - np.repeat(words.first[:-1], words.counts).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words.hashes + mix(place)), dtype=np.uint64)])
+    return mix(sums[words.first[1:]] - sums[words.first[:-1]]).view(np.int64)
+
+
 def sketched(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``id``, ``words`` (a hash of all words; null if there are none) and ``sketch`` of each row."""
+    """``id``, ``words`` (a hash of all words; null if there are none), ``n_words`` and ``sketch`` of each row."""
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             words = words_of(batch.column("text"))
-            place = np.arange(len(words.hashes), dtype=np.uint64) - np.repeat(words.first[:-1], words.counts).astype(np.uint64)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words.hashes + mix(place)), dtype=np.uint64)])
-            whole = mix(sums[words.first[1:]] - sums[words.first[:-1]]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(whole, mask=words.counts == 0), _binary(_sketches(words, batch.num_rows))], ["id", "words", "sketch"]
+                [batch.column("id"), pa.array(_whole(words), mask=words.counts == 0), pa.array(words.counts), _binary(_sketches(words, batch.num_rows))],
+                ["id", "words", "n_words", "sketch"],
             )
 
-    return texts.mapInArrow(sketch, f"id {texts.schema[0].dataType.simpleString()}, words long, sketch binary")
+    return texts.mapInArrow(sketch, f"id {texts.schema[0].dataType.simpleString()}, words long, n_words long, sketch binary")
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links inside the buckets of rows sorted by bucket; a bucket may go on in the next batch."""
-    rest: pa.Table | None = None
-
-    def links(table: pa.Table) -> pa.RecordBatch:
-        bucket = table.column("bucket").to_numpy()
-        matrix = _matrix(table.column("sketch").combine_chunks())
-        edges = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] - 1, append=bucket[-1:] + 1))
-        found: list[tuple[int, int]] = []
+def _buckets(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Each bucket of rows sorted by bucket; one may go on in the next batch. ``column`` is the large one."""
+    rest: list[pa.Table] = []
+    for batch in pieces(batches, column):
+        table, bucket = pa.Table.from_batches([batch]), batch.column("bucket").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)]
+        if rest and rest[0].column("bucket")[0].as_py() != bucket[0]:
+            yield pa.concat_tables(rest).combine_chunks()
+            rest = []
         for lo, hi in zip(edges, edges[1:]):
-            pairs = (_all_links if hi - lo <= SMALL_BUCKET else _spanning_links)(matrix[lo:hi])
-            found += [(int(lo) + i, int(lo) + j) for i, j in pairs]
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        ids = table.column("id").combine_chunks()
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch])
-        table = table if rest is None else pa.concat_tables([rest, table])
-        bucket = table.column("bucket").to_numpy()
-        last = int(np.searchsorted(bucket, bucket[-1]))
-        rest = table.slice(last)
-        if last:
-            yield links(table.slice(0, last))
-    if rest is not None:
-        yield links(rest)
+            rest.append(table.slice(lo, hi - lo))
+            if hi < len(bucket):
+                yield pa.concat_tables(rest).combine_chunks()
+                rest = []
+    if rest:
+        yield pa.concat_tables(rest).combine_chunks()
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join the similar sketches inside each bucket."""
+    for table in _buckets(batches, "sketch"):
+        found = _sketch_links(_matrix(table.column("sketch"))) if table.num_rows > 1 else []
+        if found:
+            a, b = np.array(found, np.int64).T
+            ids = _column(table, "id")
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
 
 
 def _candidates(sets: DataFrame, runs: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of ids that may reach the similarity; twins are linked through one of them."""
+    """Pairs ``a``, ``b`` of ids that join all texts whose sketches are similar."""
     id_type = sets.schema["id"].dataType.simpleString()
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,23 +246,39 @@ def _candidates(sets: DataFrame, runs: int) -> DataFrame:
     return found.distinct()
 
 
-def _checked(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The pairs whose whole shingle sets reach the similarity."""
-    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t"))
-    first = pairs.join(texts, F.col("a") == F.col("k")).select("a", "b", F.col("t").alias("text"))
-    both = first.join(texts, F.col("b") == F.col("k")).select("a", "b", "text", F.col("t").alias("other"))
+def _in_parts(rows: DataFrame, parts: Column) -> DataFrame:
+    """Deals each bucket into ``parts``, with a bucket of its own for every part and, ``across``, every two of them."""
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return dealt.withColumn("bucket", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))).withColumn("across", F.expr("part <> other")).drop("other")
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            one, two = (_shingles(words_of(batch.column(c))) for c in ("text", "other"))
-            common, n_one, n_two = (
-                np.bincount((x >> np.uint64(48)).astype(np.int64), minlength=batch.num_rows) for x in (np.intersect1d(one, two, assume_unique=True), one, two)
-            )
-            close = common >= SIMILARITY * (n_one + n_two - common)
-            yield batch.select(["a", "b"]).filter(pa.array(close))
 
-    id_type = pairs.schema["a"].dataType.simpleString()
-    return both.mapInArrow(check, f"a {id_type}, b {id_type}")
+def _links(groups: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Compares all texts of each group ``bucket`` of ``id``, ``words``, ``n_words`` by their whole shingle sets.
+
+    Gives links ``a``, ``b`` that join what all links join.
+    """
+    sizes = groups.groupBy("bucket").agg(F.ceil(F.greatest(F.sum("n_words") / PART_WORDS, F.count(F.lit(1)) / PART_TEXTS)).alias("parts"))
+    dealt = _in_parts(groups.select("id", "words", "bucket").join(sizes, "bucket"), F.col("parts")).drop("parts")
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(dealt, "id")
+    id_type = groups.schema["id"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _buckets(batches, "text"):
+            # Rows with equal keys may hold other texts than the one meant, or the same again.
+            table = table.filter(pa.array(_whole(words_of(_column(table, "text"))) == table.column("words").to_numpy()))
+            ids = _column(table, "id")
+            if len(ids) > 1:
+                again = pc.equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)
+                table = table.filter(pa.array(np.concatenate([[True], ~again])))
+                ids, part = _column(table, "id"), table.column("part").to_numpy()
+                similar = _similar(words_of(_column(table, "text")))
+                if table.column("across")[0].as_py():  # each part has a bucket for itself as well
+                    similar &= part[:, None] != part
+                found = _forest(len(ids), lambda row, others: similar[row, others])
+                a, b = np.array(found, np.int64).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
+
+    return texts.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(compare, f"a {id_type}, b {id_type}")
 
 
 def near_duplicates(docs: DataFrame, recall: float = RECALL, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -240,17 +286,18 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL, key: str = "doc_id"
 
     Texts with a Jaccard similarity of SIMILARITY or more between their sets of SHINGLE-word runs
     belong to one class, and so do texts that are linked through others; ``class_id`` is its lowest
-    key. ``n_copies`` counts the rows with the same words, ``n_links`` the checked links to other
-    texts; among texts that are all but equal or in a crowd, only links that hold the class together
-    count. A text of fewer words is
-    one shingle; one without words, or null, is a class of its own.
+    key. ``n_copies`` counts the rows with the same words, ``n_links`` the links to other texts that
+    hold the class together. A text of fewer words is one shingle; one without words, or null, is a
+    class of its own.
     """
     runs = math.ceil(math.log(1 - recall) / math.log(1 - SIMILARITY))
     sketches = checkpointed(sketched(docs, key, text))
     known = sketches.where("words is not null and id is not null")
-    sets = known.groupBy("words").agg(F.min(F.struct("id", "sketch")).alias("first"), F.count(F.lit(1)).alias("n_copies"))
+    sets = known.groupBy("words").agg(F.min(F.struct("id", "n_words", "sketch")).alias("first"), F.count(F.lit(1)).alias("n_copies"))
     sets = checkpointed(sets.select("words", "n_copies", "first.*"))
-    links = checkpointed(_checked(_candidates(sets, runs), docs, key, text))
+    groups = components(_candidates(sets, runs)).select(F.col("node").alias("id"), F.col("root").alias("bucket"))
+    groups = groups.join(sets.select("id", "words", "n_words"), "id")
+    links = checkpointed(_links(groups, docs, key, text))
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     classes = sets.join(components(links).join(degree, "node"), F.col("id") == F.col("node"), "left").select(
         "words", "n_copies", F.coalesce("root", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")

@@ -50,6 +50,17 @@ def test_crowded_and_split_buckets_give_the_same_classes(spark, copied, monkeypa
     assert all(expected[k] == expected[c] for k, c in split.items())  # no class joins unlike texts
 
 
+@pytest.fixture(scope="module")
+def crowds():
+    """Large groups of near copies, many of them close to the least similarity."""
+    return {100 * group + i: changed(prose(group, 200), 1 + i % 6, 100 * group + i) for group in range(5) for i in range(90)}
+
+
+def test_large_groups_keep_all_near_copies_in_their_class(spark, crowds):
+    found = near_duplicates.near_duplicates(spark.createDataFrame([*crowds.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == lowest_of_groups(crowds, similar_pairs(crowds))
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     kept = near_duplicates.without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
