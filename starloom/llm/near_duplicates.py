@@ -32,11 +32,11 @@ SMALL_BUCKET = 24
 CROWDED_BUCKET = 4096
 #: Words and texts of a part of a group; a larger group is compared part by part.
 PART_WORDS, PART_TEXTS = 1 << 20, 1024
-#: Splits after which a bucket is dealt into small ones by chance, as its sets share too much to part.
-MAX_DEPTH = 12
+#: A bucket is split again if the last split left at most this share of the one before; else its sets share too much to part.
+SHRINKS = 1 / 8
 _BINS = 128
-#: Sketches agree to a few hundredths with the sets: candidates lie above the first, twins above the second.
-_CANDIDATE, _TWIN = SIMILARITY - 0.15, SIMILARITY + 0.1
+#: Sketches agree to a few hundredths with the sets.
+_CANDIDATE = SIMILARITY - 0.15
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -63,12 +63,12 @@ def _sketches(words: Words, rows: int) -> np.ndarray:
     return out.reshape(rows, _BINS)
 
 
-def _sampled(sketches: np.ndarray, path: np.ndarray | int, picks: int) -> np.ndarray:
-    """The buckets below ``path`` that each set goes to: its tokens with the lowest seeded hashes."""
+def _sampled(sketches: np.ndarray, path: np.ndarray) -> np.ndarray:
+    """The bucket below its ``path`` that each set goes to: its token with the lowest seeded hash."""
     tokens = (np.arange(_BINS, dtype=np.uint64) << np.uint64(32)) | sketches
-    drawn = mix(mix(tokens) ^ mix(np.asarray(path, np.uint64).reshape(-1, 1) + np.uint64(1)))
+    drawn = mix(mix(tokens) ^ mix(path.reshape(-1, 1) + np.uint64(1)))
     drawn[sketches == 0] = _NONE
-    return np.partition(drawn, picks - 1, axis=1)[:, :picks]
+    return drawn.min(axis=1)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -195,63 +195,53 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
 
 
-def _candidates(sets: DataFrame, runs: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of ids that join all texts whose sketches are similar."""
-    id_type = sets.schema["id"].dataType.simpleString()
-
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                sketches = _matrix(batch.column("sketch"))
-                for run in range(runs):
-                    yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(_sampled(sketches, run, 1)[:, 0].view(np.int64))], ["id", "bucket"])
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Link the sets of large buckets to the pivot; all but its twins go on to smaller buckets."""
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            sketches = _matrix(batch.column("sketch"))
-            alike = _alike(sketches, _matrix(batch.column("pivot_sketch")))
-            near, on = np.flatnonzero(alike >= _CANDIDATE), np.flatnonzero(alike < _TWIN)
-            nothing = pa.nulls(len(near), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(near)), batch.column("pivot").take(pa.array(near)), nothing], ["id", "pivot", "bucket"])
-            if len(on):
-                ids = batch.column("id").take(pa.array(on))
-                below = _sampled(sketches[on], batch.column("bucket").to_numpy(zero_copy_only=False)[on].view(np.uint64), 2)
-                # One and a quarter paths on average: sets at the threshold still share one, others ever fewer.
-                for path, goes in ((below[:, 0], slice(None)), (below[:, 1], below[:, 1] % np.uint64(4) == 0)):
-                    deeper = pa.array(path[goes].view(np.int64))
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.arange(len(on))[goes])), pa.nulls(len(deeper), ids.type), deeper], ["id", "pivot", "bucket"])
-
-    members = sets.select("id", "sketch").mapInArrow(start, f"id {id_type}, bucket long")
-    found = None
-    for depth in range(MAX_DEPTH + 1):
-        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("pivot")).where("size > 1")
-        shared = checkpointed(members.join(sizes, "bucket").join(sets.select("id", "sketch"), "id"))
-        large = shared.where(F.col("size") > CROWDED_BUCKET)
-        small = shared.where(F.col("size") <= CROWDED_BUCKET).select("id", "bucket", "sketch")
-        deeper = depth < MAX_DEPTH and not large.isEmpty()
-        if depth == MAX_DEPTH:
-            dealt = F.xxhash64("bucket", F.pmod(F.xxhash64("id"), F.ceil(2 * F.col("size") / CROWDED_BUCKET)))
-            small = small.union(large.select("id", dealt.alias("bucket"), "sketch"))
-        pairs = small.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(_compare, f"a {id_type}, b {id_type}")
-        found = pairs if found is None else found.union(pairs)
-        if not deeper:
-            break
-        pivots = sets.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch"))
-        told = checkpointed(large.join(pivots, "pivot").where("id <> pivot").mapInArrow(descend, f"id {id_type}, pivot {id_type}, bucket long"))
-        found = found.union(told.where("bucket is null").select("id", "pivot"))
-        members = told.where("bucket is not null").select("id", "bucket").distinct()
-    return found.distinct()
-
-
 def _in_parts(rows: DataFrame, parts: Column) -> DataFrame:
     """Deals each bucket into ``parts``, with a bucket of its own for every part and, ``across``, every two of them."""
     dealt = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     return dealt.withColumn("bucket", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))).withColumn("across", F.expr("part <> other")).drop("other")
 
 
+def _candidates(sets: DataFrame, runs: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of ids that join all texts whose sketches are similar.
+
+    A pair at the threshold misses a draw with a chance of 1 - SIMILARITY. Every split takes one draw
+    more than the one before, so all splits together miss little more than the first.
+    """
+    id_type = sets.schema["id"].dataType.simpleString()
+
+    def split(rows: DataFrame, draws: int) -> DataFrame:
+        """Each set in its buckets below ``bucket``, one for each draw; ``above`` is the size of that one."""
+
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    sketches, path = _matrix(batch.column("sketch")), batch.column("bucket").to_numpy().view(np.uint64)
+                    for number in range(draws):
+                        below = pa.array(_sampled(sketches, path + np.uint64(number)).view(np.int64))
+                        yield pa.RecordBatch.from_arrays([batch.column("id"), below, batch.column("size")], ["id", "bucket", "above"])
+
+        return rows.select("id", "sketch", "bucket", "size").mapInArrow(draw, f"id {id_type}, bucket long, above long")
+
+    found, draws = None, runs
+    members = split(sets.select("id", "sketch", F.lit(0).cast("long").alias("bucket"), F.lit(2**62).alias("size")), runs)
+    while True:
+        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.max("above").alias("above")).where("size > 1")
+        shared = checkpointed(members.select("id", "bucket").join(sizes, "bucket").join(sets.select("id", "sketch"), "id"))
+        crowded = F.col("size") > CROWDED_BUCKET
+        parting = crowded & (F.col("size") <= F.col("above") * SHRINKS)
+        whole = shared.where(~crowded).select("id", "bucket", "sketch")
+        if not shared.where(crowded).isEmpty():
+            dealt = _in_parts(shared.where(crowded & ~parting), F.ceil(2 * F.col("size") / CROWDED_BUCKET))
+            whole = whole.union(dealt.where("across").select("id", "bucket", "sketch"))
+        pairs = whole.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(_compare, f"a {id_type}, b {id_type}")
+        found = pairs if found is None else found.union(pairs)
+        large = shared.where(parting)
+        if large.isEmpty():
+            return found.distinct()
+        draws += 1
+        members = split(large, draws)
+
+
 def _links(groups: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """Compares all texts of each group ``bucket`` of ``id``, ``words``, ``n_words`` by their whole shingle sets.
 

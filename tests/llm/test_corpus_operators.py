@@ -61,6 +61,12 @@ def test_large_groups_keep_all_near_copies_in_their_class(spark, crowds):
     assert {r.doc_id: r.class_id for r in found} == lowest_of_groups(crowds, similar_pairs(crowds))
 
 
+def test_split_and_dealt_buckets_lose_no_near_copies(spark, crowds, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED_BUCKET", 16)
+    found = near_duplicates.near_duplicates(spark.createDataFrame([*crowds.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == lowest_of_groups(crowds, similar_pairs(crowds))
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     kept = near_duplicates.without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
