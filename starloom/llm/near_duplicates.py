@@ -245,7 +245,8 @@ def _candidates(sets: DataFrame, runs: int) -> DataFrame:
 def _links(groups: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """Compares all texts of each group ``bucket`` of ``id``, ``words``, ``n_words`` by their whole shingle sets.
 
-    Gives links ``a``, ``b`` that join what all links join.
+    Gives ``a``, the number ``n_links`` of its links and one of them, ``b``, or null; these join what all
+    links join. A text of a large group has a row for each part that it is compared with.
     """
     sizes = groups.groupBy("bucket").agg(F.ceil(F.greatest(F.sum("n_words") / PART_WORDS, F.count(F.lit(1)) / PART_TEXTS)).alias("parts"))
     dealt = _in_parts(groups.select("id", "words", "bucket").join(sizes, "bucket"), F.col("parts")).drop("parts")
@@ -265,10 +266,12 @@ def _links(groups: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame
                 if table.column("across")[0].as_py():  # each part has a bucket for itself as well
                     similar &= part[:, None] != part
                 found = _forest(len(ids), lambda row, others: similar[row, others])
-                a, b = np.array(found, np.int64).reshape(-1, 2).T
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
+                b = np.full(len(ids), -1)
+                for one, other in found:
+                    b[one] = other
+                yield pa.RecordBatch.from_arrays([ids, pa.array(similar.sum(axis=1)), ids.take(pa.array(b, mask=b < 0))], ["a", "n_links", "b"])
 
-    return texts.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(compare, f"a {id_type}, b {id_type}")
+    return texts.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(compare, f"a {id_type}, n_links long, b {id_type}")
 
 
 def near_duplicates(docs: DataFrame, recall: float = RECALL, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -276,9 +279,9 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL, key: str = "doc_id"
 
     Texts with a Jaccard similarity of SIMILARITY or more between their sets of SHINGLE-word runs
     belong to one class, and so do texts that are linked through others; ``class_id`` is its lowest
-    key. ``n_copies`` counts the rows with the same words, ``n_links`` the links to other texts that
-    hold the class together. A text of fewer words is one shingle; one without words, or null, is a
-    class of its own.
+    key. ``n_copies`` counts the rows with the same words, ``n_links`` the other
+    texts with that similarity, exact copies as one. A text of fewer words is one shingle; one without
+    words, or null, is a class of its own.
     """
     runs = math.ceil(math.log(1 - recall) / math.log(1 - SIMILARITY))
     sketches = checkpointed(sketched(docs, key, text))
@@ -288,8 +291,8 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL, key: str = "doc_id"
     groups = components(_candidates(sets, runs)).select(F.col("node").alias("id"), F.col("root").alias("bucket"))
     groups = groups.join(sets.select("id", "words", "n_words"), "id")
     links = checkpointed(_links(groups, docs, key, text))
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = sets.join(components(links).join(degree, "node"), F.col("id") == F.col("node"), "left").select(
+    degree = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    classes = sets.join(components(links.where("b is not null").select("a", "b")).join(degree, "node"), F.col("id") == F.col("node"), "left").select(
         "words", "n_copies", F.coalesce("root", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
     return sketches.select("id", "words").join(classes, "words", "left").select(

@@ -67,6 +67,15 @@ def test_split_and_dealt_buckets_lose_no_near_copies(spark, crowds, monkeypatch)
     assert {r.doc_id: r.class_id for r in found} == lowest_of_groups(crowds, similar_pairs(crowds))
 
 
+@pytest.mark.parametrize("part_texts", [1024, 20])
+def test_links_to_all_similar_texts_count(spark, crowds, monkeypatch, part_texts):
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", part_texts)
+    texts = crowds | {9000 + i: changed(prose(9, 300), i, i) for i in range(3)} | {9003: prose(9, 300)}
+    found = near_duplicates.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    links = Counter(key for pair in similar_pairs({k: t for k, t in texts.items() if k != 9003}) for key in pair)
+    assert {r.doc_id: r.n_links for r in found} == {k: links[9000 if k == 9003 else k] for k in texts}
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     kept = near_duplicates.without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
