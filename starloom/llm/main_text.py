@@ -25,6 +25,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 #: Elements whose content is raw text up to their end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
+_RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>]|\Z)", re.I) for name in RAW}
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements inside a line of text; all others begin and end a block.
@@ -57,7 +58,6 @@ def blocks(page: str) -> list[tuple[str, str, bool]]:
     stack: list[tuple[str, bool, bool]] = []  # name, in furniture, in a main element
     found: list[tuple[str, str, bool]] = []
     line: list[str] = []
-    raw = ""
     path, hidden, main = "", False, False
 
     def flush() -> None:
@@ -66,19 +66,15 @@ def blocks(page: str) -> list[tuple[str, str, bool]]:
         if text:
             found.append((path, text, main))
 
-    for m in _MARKUP.finditer(page):
+    at = 0
+    while m := _MARKUP.match(page, at):
+        at = m.end()
         closes, name, attributes = m[1], m[2], m[3]
         if name is None:
             if not hidden and (m[0] == "<" or m[0][0] != "<"):
                 line.append(m[0])
             continue
         name = name.lower()
-        if raw:
-            if closes and name == raw:
-                raw = ""
-                stack.pop()
-                hidden = bool(stack) and stack[-1][1]
-            continue
         if name in INLINE:
             continue
         flush()
@@ -93,7 +89,9 @@ def blocks(page: str) -> list[tuple[str, str, bool]]:
             above = stack[-1] if stack else ("", False, False)
             inner = above[2] or name in MAIN
             stack.append((name, above[1] or _is_furniture(name, attributes, above[2]), inner))
-            raw = name if name in RAW and not attributes.endswith("/") else ""
+            if name in RAW and not attributes.endswith("/"):  # what looks like a tag in it is none
+                end = _RAW_ENDS[name].search(page, at)
+                at = end.start() if end else len(page)
         hidden, main = (stack[-1][1], stack[-1][2]) if stack else (False, False)
         path = "/".join(s[0] for s in stack)
     flush()

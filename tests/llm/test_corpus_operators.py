@@ -244,6 +244,11 @@ def test_main_text(spark):
     assert found == {1: expected, 2: "", 3: "", 4: "cut", 5: "plain text"}
 
 
+def test_scripts_with_comparisons_end_at_their_end_tag():
+    page = "<body><script>if(a<b){f()}</script><p>First text.</p><SCRIPT>x='<p>'; a<b</SCRIPT ><p>Second text.</p><style>a<b"
+    assert main_text.main_text(page) == "First text. Second text."
+
+
 def test_personal_data_patterns_on_odd_texts():
     """Finds equal those of the plain patterns, and very long words or numbers stay cheap."""
     import itertools
