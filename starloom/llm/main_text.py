@@ -3,7 +3,8 @@
 Text blocks of a page are grouped by their path of tags from the root. A path's text length and
 its punctuation, each per block, are smoothed over neighbouring paths, fused to one score and held
 against a threshold: prose lies on few paths with long, punctuated blocks, page furniture on many
-short ones. Elements that name themselves as furniture never take part.
+short ones. The element around all prose is the content, with its headings, lists, tables and short
+lines. Elements that name themselves as furniture never take part.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +43,26 @@ MAIN = {"article", "main"}
 #: Elements that an equal one ends, as their own end tags may be left out.
 _LOOSE = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "pre", "section", "table", "ul"}
+#: Elements that can hold a whole text; others are parts of one.
+_HOLDERS = {"html", "body", "div", "section", "center", "td"} | MAIN
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header"}
 _SPACE = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
+@dataclass
+class Block:
+    """A text block: its elements from the root as (number, name), its text, and whether an element marks it as main text."""
+
+    elements: tuple[tuple[int, str], ...]
+    text: str
+    main: bool
+
+    @property
+    def path(self) -> str:
+        return "/".join(name for _, name in self.elements)
+
+
 def _is_furniture(name: str, attributes: str, in_main: bool) -> bool:
     if name in FURNITURE or name == "header" and not in_main:
         return True
@@ -53,18 +71,18 @@ def _is_furniture(name: str, attributes: str, in_main: bool) -> bool:
     return any(FURNITURE_NAMES & set(re.split(r"[^a-z]+", "".join(m).lower())) for m in _NAMES.findall(attributes))
 
 
-def blocks(page: str) -> list[tuple[str, str, bool]]:
-    """(path, text, in a main element) of the text blocks of a page, without furniture."""
-    stack: list[tuple[str, bool, bool]] = []  # name, in furniture, in a main element
-    found: list[tuple[str, str, bool]] = []
+def blocks(page: str) -> list[Block]:
+    """The text blocks of a page, without furniture."""
+    stack: list[tuple[str, bool, bool, int]] = []  # name, in furniture, in a main element, number
+    found: list[Block] = []
     line: list[str] = []
-    path, hidden, main = "", False, False
+    hidden, main, number = False, False, 0
 
     def flush() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(line))).strip()
         line.clear()
         if text:
-            found.append((path, text, main))
+            found.append(Block(tuple((s[3], s[0]) for s in stack), text, main))
 
     at = 0
     while m := _MARKUP.match(page, at):
@@ -86,14 +104,14 @@ def blocks(page: str) -> list[tuple[str, str, bool]]:
             loose = _LOOSE.get(name) or ({"p"} if name in _ENDS_PARAGRAPH else ())
             if stack and stack[-1][0] in loose:
                 stack.pop()
-            above = stack[-1] if stack else ("", False, False)
+            above = stack[-1] if stack else ("", False, False, 0)
+            number += 1
             inner = above[2] or name in MAIN
-            stack.append((name, above[1] or _is_furniture(name, attributes, above[2]), inner))
+            stack.append((name, above[1] or _is_furniture(name, attributes, above[2]), inner, number))
             if name in RAW and not attributes.endswith("/"):  # what looks like a tag in it is none
                 end = _RAW_ENDS[name].search(page, at)
                 at = end.start() if end else len(page)
         hidden, main = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-        path = "/".join(s[0] for s in stack)
     flush()
     return found
 
@@ -104,28 +122,46 @@ def _smooth(values: np.ndarray) -> np.ndarray:
     return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
 
 
-def main_text(page: str | None) -> str:
-    """Text of the blocks on content paths, in page order, joined by spaces; empty for a null page.
-
-    An element that marks the main text is judged as a whole, so that its short paragraphs and
-    headings stay; on other pages a path must reach half of the mean score.
-    """
-    found = blocks(page or "")
-    if any(in_main for *_, in_main in found):
-        found = [b for b in found if b[2]]
-        keys = ["main"] * len(found)
-    else:
-        keys = [path for path, *_ in found]
-    if not found:
-        return ""
+def _prose(found: list[Block]) -> list[Block]:
+    """The blocks on paths that reach half of the mean score."""
+    keys = [b.path for b in found]
     paths = {p: i for i, p in enumerate(dict.fromkeys(keys))}
     at = np.array([paths[k] for k in keys])
     number = np.bincount(at)
-    length = np.bincount(at, [len(text) for _, text, _ in found]) / number
-    marks = np.bincount(at, [len(_PUNCTUATION.findall(text)) for _, text, _ in found]) / number
+    length = np.bincount(at, [len(b.text) for b in found]) / number
+    marks = np.bincount(at, [len(_PUNCTUATION.findall(b.text)) for b in found]) / number
     score = np.sqrt(_smooth(length) * length) * (0.1 + np.sqrt(_smooth(marks) * marks))
     content = score >= 0.5 * np.average(score)
-    return " ".join(text for (_, text, _), i in zip(found, at) if content[i])
+    return [b for b, i in zip(found, at) if content[i]]
+
+
+def _content(found: list[Block]) -> list[Block]:
+    """All blocks in the element around the prose, and headings right above it."""
+    prose = [b.elements for b in _prose(found)]
+    shared = 0
+    while all(len(e) > shared and e[shared] == prose[0][shared] for e in prose):
+        shared += 1
+    around = list(prose[0][:shared])
+    while around and around[-1][1] not in _HOLDERS:
+        around.pop()
+    inside = [b for b in found if b.elements[: len(around)] == tuple(around)]
+    while around:
+        around.pop()
+        wider = [b for b in found if b.elements[: len(around)] == tuple(around)]
+        if any(b.elements[: len(around) + 1] != inside[0].elements[: len(around) + 1] and not _HEADINGS & {name for _, name in b.elements[len(around) :]} for b in wider):
+            break
+        inside = wider
+    return inside
+
+
+def main_text(page: str | None) -> str:
+    """Text of the content blocks, in page order, joined by spaces; empty for a null page.
+
+    Where elements mark the main text, only what they hold can be content, and all of it is.
+    """
+    found = blocks(page or "")
+    marked = [b for b in found if b.main]
+    return " ".join(b.text for b in marked or (_content(found) if found else []))
 
 
 def extract(pages: DataFrame, page: str = "html") -> DataFrame:

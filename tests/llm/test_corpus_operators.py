@@ -249,6 +249,14 @@ def test_scripts_with_comparisons_end_at_their_end_tag():
     assert main_text.main_text(page) == "First text. Second text."
 
 
+def test_short_parts_of_an_unmarked_article_stay():
+    prose_ = "<p>" + "Long lines, with marks; and more of them. " * 10 + "</p>"
+    parts = f"{prose_}<h2>Part</h2><ul><li>one</li><li>two</li></ul>{prose_}<table><tr><td>7</td><td>8</td></tr></table><blockquote>So it is</blockquote>"
+    page = f"<body><div><a>Home</a></div><div><h1>Title</h1><div>{parts}</div></div><div>Imprint</div></body>"
+    long = ("Long lines, with marks; and more of them. " * 10).strip()
+    assert main_text.main_text(page) == f"Title {long} Part one two {long} 7 8 So it is"
+
+
 def test_personal_data_patterns_on_odd_texts():
     """Finds equal those of the plain patterns, and very long words or numbers stay cheap."""
     import itertools
