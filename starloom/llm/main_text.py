@@ -4,7 +4,7 @@ Text blocks of a page are grouped by their path of tags from the root. A path's
 its punctuation, each per block, are smoothed over neighbouring paths, fused to one score and held
 against a threshold: prose lies on few paths with long, punctuated blocks, page furniture on many
 short ones. The element around all prose is the content, with its headings, lists, tables and short
-lines. Elements that name themselves as furniture never take part.
+lines. Lists of nothing but links are furniture wherever they stand. Elements that name themselves as furniture never take part.
 """
 
 from __future__ import annotations
@@ -52,11 +52,12 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 @dataclass
 class Block:
-    """A text block: its elements from the root as (number, name), its text, and whether an element marks it as main text."""
+    """A text block: its elements from the root as (number, name), its text, whether an element marks it as main text, and whether all of it is links."""
 
     elements: tuple[tuple[int, str], ...]
     text: str
     main: bool
+    linked: bool
 
     @property
     def path(self) -> str:
@@ -76,13 +77,15 @@ def blocks(page: str) -> list[Block]:
     stack: list[tuple[str, bool, bool, int]] = []  # name, in furniture, in a main element, number
     found: list[Block] = []
     line: list[str] = []
+    link, kinds = False, set()  # whether inside a link, and the same of all words of the line
     hidden, main, number = False, False, 0
 
     def flush() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(line))).strip()
         line.clear()
         if text:
-            found.append(Block(tuple((s[3], s[0]) for s in stack), text, main))
+            found.append(Block(tuple((s[3], s[0]) for s in stack), text, main, kinds == {True}))
+        kinds.clear()
 
     at = 0
     while m := _MARKUP.match(page, at):
@@ -91,8 +94,12 @@ def blocks(page: str) -> list[Block]:
         if name is None:
             if not hidden and (m[0] == "<" or m[0][0] != "<"):
                 line.append(m[0])
+                if any(c.isalnum() for c in m[0]):
+                    kinds.add(link)
             continue
         name = name.lower()
+        if name == "a":
+            link = not closes
         if name in INLINE:
             continue
         flush()
@@ -154,12 +161,23 @@ def _content(found: list[Block]) -> list[Block]:
     return inside
 
 
+def _without_link_lists(found: list[Block]) -> list[Block]:
+    """The blocks outside of lists that hold three links or more and no other text."""
+    lists: dict[tuple[int, str], list[Block]] = {}
+    for b in found:
+        if around := next((e for e in reversed(b.elements) if e[1] in ("ul", "ol")), None):
+            lists.setdefault(around, []).append(b)
+    gone = {id(b) for held in lists.values() if len(held) > 2 and all(b.linked for b in held) for b in held}
+    return [b for b in found if id(b) not in gone]
+
+
 def main_text(page: str | None) -> str:
     """Text of the content blocks, in page order, joined by spaces; empty for a null page.
 
-    Where elements mark the main text, only what they hold can be content, and all of it is.
+    Where elements mark the main text, only what they hold can be content, and all of it is
+    but lists of links.
     """
-    found = blocks(page or "")
+    found = _without_link_lists(blocks(page or ""))
     marked = [b for b in found if b.main]
     return " ".join(b.text for b in marked or (_content(found) if found else []))
 

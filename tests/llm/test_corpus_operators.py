@@ -257,6 +257,12 @@ def test_short_parts_of_an_unmarked_article_stay():
     assert main_text.main_text(page) == f"Title {long} Part one two {long} 7 8 So it is"
 
 
+def test_lists_of_links_in_an_article_go():
+    links = "".join(f"<li><a href='/{i}'>Page {i}</a></li>" for i in range(4))
+    page = f"<article><h1><a href='/'>Title</a></h1><p>Some text.</p><ul>{links}</ul><ul><li>one <a>link</a></li><li>two</li><li><a>three</a></li></ul></article>"
+    assert main_text.main_text(page) == "Title Some text. one link two three"
+
+
 def test_personal_data_patterns_on_odd_texts():
     """Finds equal those of the plain patterns, and very long words or numbers stay cheap."""
     import itertools
