@@ -100,24 +100,29 @@ class SuffixAutomaton:
             yield len(words), length, state
 
 
-def _chains(found: list[tuple[int, int, dict[int, int]]], sizes: list[int]) -> dict[int, tuple[float, int, int]]:
-    """Best coverage of each notice, with the first and last word of its chain in the file.
+def _chains(found: list[tuple[int, int, dict[int, int]]], sizes: list[int]) -> tuple[list[tuple[int, int, int]], float]:
+    """First word, end and notice of each chain that covers its notice, and the best coverage of all chains.
 
     Matches follow each other in the notice and in the file, not further apart than the notice is long.
     """
-    best: dict[int, tuple[float, int, int]] = {}
-    open_: dict[int, tuple[int, int, int, int]] = {}  # covered words, end in the notice, start and end in the file
+    whole: list[tuple[int, int, int]] = []
+    best = 0.0
+    open_: dict[int, tuple[int, int, int, int, float, int]] = {}  # covered words, end in the notice, start and end in the file, coverage and where it was reached
     for end, length, ends in found:
         for notice, stop in ends.items():
-            covered, upto, start, last = open_.get(notice, (0, 0, end - length, end - length))
+            covered, upto, start, last, share, until = open_.get(notice, (0, 0, end - length, end - length, 0.0, 0))
             fresh = min(length, stop - upto, end - last)
             if fresh <= 0 or end - length - last > sizes[notice]:
-                covered, start, fresh = 0, end - length, length
-            open_[notice] = (covered + fresh, stop, start, end)
-            share = min(1.0, (covered + fresh) / sizes[notice])
-            if share > best.get(notice, (0.0,))[0]:
-                best[notice] = (share, start, end)
-    return best
+                if share >= MIN_COVERAGE:
+                    whole.append((start, until, notice))
+                covered, start, fresh, share = 0, end - length, length, 0.0
+            reached = min(1.0, (covered + fresh) / sizes[notice])
+            if reached > share:
+                share, until = reached, end
+            open_[notice] = (covered + fresh, stop, start, end, share, until)
+            best = max(best, share)
+    whole += [(start, until, notice) for notice, (_, _, start, _, share, until) in open_.items() if share >= MIN_COVERAGE]
+    return sorted(whole), best
 
 
 def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,7 +131,7 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, key: str = "
     Words are digits, letters and whatever lies beyond ASCII, with A-Z in lower case. ``n_base``
     counts the places of PHRASES, the next two are the smallest and largest of them (null without
     any). ``labels`` adds the notices that are covered; ``score`` is the best coverage, or 1 where
-    a phrase stands. ``spans`` lists label, first and last word of the notices. A null text is empty.
+    a phrase stands. ``spans`` lists label, first and last word of every place of the notices. A null text is empty.
     """
     texts = docs.select(F.col(key), F.col(text).alias("__text"))
 
@@ -177,11 +182,10 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, key: str = "
             scores = some.astype(float)
             spans = [""] * batch.num_rows
             for r, matches in found.items():
-                chains = _chains(matches, sizes)
-                covered = {i: c for i, c in chains.items() if c[0] >= MIN_COVERAGE}
-                labels[r] |= {notices[i][0] for i in covered}
-                scores[r] = max(scores[r], *(c[0] for c in chains.values()))
-                spans[r] = ",".join(f"{notices[i][0]}:{a}:{b - 1}" for i, (_, a, b) in sorted(covered.items(), key=lambda c: c[1][1:]))
+                whole, best = _chains(matches, sizes)
+                labels[r] |= {notices[i][0] for *_, i in whole}
+                scores[r] = max(scores[r], best)
+                spans[r] = ",".join(f"{notices[i][0]}:{a}:{b - 1}" for a, b, i in whole)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(words.counts), pa.array(n_base), pa.array(first, mask=~some), pa.array(last, mask=~some), pa.array(base), pa.array([",".join(sorted(x)) for x in labels]), pa.array(scores), pa.array(spans)],
                 [key, "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans"],

@@ -216,6 +216,13 @@ def test_licences(spark, odd_docs):
     assert [found[i] for i in range(100, 106)] == ["cc-by,reserved", "mit", "", "gpl", "", "mit"]
 
 
+def test_every_place_of_a_notice_is_listed(spark):
+    text = " ".join([licenses.NOTICES[4][1], prose(1, 9), licenses.NOTICES[4][1], licenses.NOTICES[4][1]])
+    size = licence_phrases(licenses.NOTICES[4][1], {})[0]
+    found = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.spans == ",".join(f"mit:{a}:{a + size - 1}" for a in (0, size + 9, 2 * size + 9))
+
+
 def test_languages_of_texts_not_learned_from(spark, odd_docs):
     letters = {"aa": "abcdefg", "bb": "efghijk", "cc": "αβγδε"}
     rows = [(i, " ".join("".join(random.Random(i * 99 + j).choices(letters[lang], k=4)) for j in range(30)), lang) for i, lang in enumerate([*letters] * 60)]
