@@ -1,15 +1,20 @@
 """Corpus jobs: every operator applied to the whole tables of a corpus folder.
 
-``docs_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet.
+``docs_dir`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, languages, licenses, main_text, mixing, passages, personal_data, quality, sharding
+from starloom.llm import clusters, decontamination, languages, licenses, main_text, manifest, mixing, passages, personal_data, quality, sharding, warc
 from starloom.llm import near_duplicates as duplicates
+from starloom.llm.storage import checkpointed
+from starloom.session import checkpoint_root
 
 
 def _table(spark: SparkSession, docs_dir: str, name: str) -> DataFrame:
@@ -91,3 +96,32 @@ def find_personal_data(spark: SparkSession, docs_dir: str) -> DataFrame:
     """Personal data in each document: counts and places."""
     found = personal_data.find(_table(spark, docs_dir, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def prove_documents(spark: SparkSession, docs_dir: str) -> DataFrame:
+    """Merkle manifest of the documents by language, held against a copy with some texts in lower case."""
+    docs = _table(spark, docs_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = manifest.digest(*values, F.col("text"))
+    # The copy is made up: where 3 divides the id's checksum, A-Z are lower-cased.
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    proven = manifest.prove(docs, leaf, F.when(changed, manifest.digest(*values, lower)).otherwise(leaf))
+    return proven.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified", "lang")
+
+
+def archive_pages(spark: SparkSession, docs_dir: str) -> DataFrame:
+    """Write the pages to compressed WARC archives and list the records read back from them."""
+    folder = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
+    written = warc.write(_table(spark, docs_dir, "pages"), folder)
+    return warc.read(written, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def cluster_embeddings(spark: SparkSession, docs_dir: str) -> DataFrame:
+    """Cluster of each embedding after ten exact k-means rounds, with the clusters' inertia."""
+    assigned, centroids = clusters.cluster(_table(spark, docs_dir, "embeddings"))
+    assigned = checkpointed(assigned)
+    spread = {r["cluster"]: r["spread"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("spread")).collect()}
+    rows = [(c, spread.get(c, 0), sum(spread.values()), hashlib.sha256(",".join(map(str, row)).encode()).hexdigest()) for c, row in centroids.items()]
+    known = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(known), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
