@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.rows import packed, repacked, unpacked
 from starloom.llm.words import LOWER_CASE, NOT_ALPHANUMERIC, pieces, window_hashes, within_text, words_of
 
 #: Shortest run of words that counts as a match.
@@ -154,12 +155,13 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     for seeds in _blocks(benchmark, item, text):
         shared = docs.sparkSession.sparkContext.broadcast(seeds)  # about BLOCK_BYTES of text
         at = docs.columns.index(text)
+        rows = docs.select(packed(docs))
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in pieces(batches, at):
+            for batch in pieces(unpacked(batches), at):
                 clean = np.ones(batch.num_rows, bool)
                 clean[[m[0] for m in _matches(batch.column(at), shared.value, min_coverage)]] = False
-                yield batch.filter(pa.array(clean))
+                yield repacked(batch.filter(pa.array(clean)))
 
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = rows.mapInArrow(keep, rows.schema).select("__row.*")
     return docs

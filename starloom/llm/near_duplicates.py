@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
+from starloom.llm.rows import key_of, with_own_keys
 from starloom.llm.storage import checkpointed
 from starloom.llm.words import Words, mix, pieces, window_hashes, within_text, words_of
 
@@ -274,15 +275,8 @@ def _links(groups: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame
     return texts.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(compare, f"a {id_type}, n_links long, b {id_type}")
 
 
-def near_duplicates(docs: DataFrame, recall: float = RECALL, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each row of ``docs``: the key, ``class_id``, ``n_links`` and ``n_copies``.
-
-    Texts with a Jaccard similarity of SIMILARITY or more between their sets of SHINGLE-word runs
-    belong to one class, and so do texts that are linked through others; ``class_id`` is its lowest
-    key. ``n_copies`` counts the rows with the same words, ``n_links`` the other
-    texts with that similarity, exact copies as one. A text of fewer words is one shingle; one without
-    words, or null, is a class of its own.
-    """
+def _classes(docs: DataFrame, recall: float, key: str, text: str) -> DataFrame:
+    """What ``near_duplicates`` returns, for keys that don't repeat with other texts."""
     runs = math.ceil(math.log(1 - recall) / math.log(1 - SIMILARITY))
     sketches = checkpointed(sketched(docs, key, text))
     known = sketches.where("words is not null and id is not null")
@@ -300,12 +294,29 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL, key: str = "doc_id"
     )
 
 
+def near_duplicates(docs: DataFrame, recall: float = RECALL, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row for each row of ``docs``: the key, ``class_id``, ``n_links`` and ``n_copies``.
+
+    Texts with a Jaccard similarity of SIMILARITY or more between their sets of SHINGLE-word runs
+    belong to one class, and so do texts that are linked through others; ``class_id`` is its lowest
+    key. ``n_copies`` counts the rows with the same words, ``n_links`` the other
+    texts with that similarity, exact copies as one. A text of fewer words is one shingle; one without
+    words, or null, is a class of its own. Rows with one key and different texts are compared like any
+    others.
+    """
+    docs, repeated = with_own_keys(docs, key, text)
+    found = _classes(docs, recall, "__id", text)
+    own = key_of if repeated else lambda c: c
+    return found.select(own(F.col("__id")).alias(key), own(F.col("class_id")).alias("class_id"), "n_links", "n_copies")
+
+
 def without_near_duplicates(docs: DataFrame, recall: float = RECALL, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` with the lowest key of their class; rows with a null key stay.
 
     Of rows with equal keys and texts one stays.
     """
-    classes = near_duplicates(docs, recall, key, text)
-    kept = docs.join(classes.where(F.col("class_id") < F.col(key)).select(key), key, "left_anti").select(docs.columns)
-    repeated = docs.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return kept if repeated.isEmpty() else kept.dropDuplicates([key, text])
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    docs, repeated = with_own_keys(docs, key, text)
+    classes = _classes(docs, recall, "__id", text)
+    kept = docs.join(classes.where("class_id < __id").select("__id"), "__id", "left_anti")
+    return (kept.dropDuplicates(["__id", text]) if repeated else kept).select(columns)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.rows import key_of, with_own_keys
 from starloom.llm.words import Words, pieces, utf8, window_hashes, within_text, words_of
 
 
@@ -100,11 +101,13 @@ def without_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text
 
     A word goes if it lies in ``length`` words in a row that a document with a lower key has as
     well; what goes is decided on the texts as they come. A null text has no words. Texts with a
-    null key, texts of fewer words and repeats inside one text stay; rows with equal keys count as
-    one document.
+    null key, texts of fewer words and repeats inside one text stay. Rows with one key and different
+    texts are documents of their own, in an order that their texts decide; repeated rows are one
+    document. An empty table gives no rows.
     """
-    texts = docs.select(F.col(key).alias("__key"), F.col(text).alias("__text"))
-    marked = texts.join(repeated_stretches(docs, length, key, text), "__key", "left")
+    docs, repeated = with_own_keys(docs, key, text)
+    texts = docs.select(F.col("__id").alias("__key"), F.col(text).alias("__text"))
+    marked = texts.join(repeated_stretches(docs, length, "__id", text), "__key", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "__text"):
@@ -131,4 +134,5 @@ def without_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text
             removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
             yield pa.RecordBatch.from_arrays([batch.column("__key"), pa.array(words.counts), pa.array(removed), kept], [key, "n_words", "n_removed", "kept"])
 
-    return marked.mapInArrow(cut, f"{key} {texts.schema[0].dataType.simpleString()}, n_words long, n_removed long, kept string")
+    left = marked.mapInArrow(cut, f"{key} {texts.schema[0].dataType.simpleString()}, n_words long, n_removed long, kept string")
+    return left.withColumn(key, key_of(F.col(key))) if repeated else left

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.llm.rows import packed
+
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
     """The shard, from 0, whose seeded hash with the key is highest.
@@ -40,8 +42,8 @@ def shuffle_into_shards(
     total = docs.agg(F.sum(size)).first()[0] or 0
     buckets = max(1, math.ceil(total / shards / bucket_bytes))
     mark = F.xxhash64(F.lit(seed + 1), F.col(key), F.col(text)) if buckets > 1 else F.xxhash64(F.lit(seed + 1), F.col(key))
-    placed = docs.drop("slot").select(
-        *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")],
+    placed = docs.select(
+        packed(docs, ("shard", "slot")),
         shard_of(F.col(key), shards, seed).alias("shard"),
         F.pmod(mark, F.lit(buckets)).cast("int").alias("__bucket"),
         mark.alias("__mark"),
@@ -63,7 +65,7 @@ def shuffle_into_shards(
 
     joined = placed.join(offsets, ["shard", "__bucket"]).select(*placed.columns, "slot")
     schema = T.StructType([f for f in joined.schema.fields if f.name not in ("__bucket", "__mark")])
-    return joined.groupBy("shard", "__bucket").applyInArrow(shuffled, schema)
+    return joined.groupBy("shard", "__bucket").applyInArrow(shuffled, schema).select("__row.*", "shard", "slot")
 
 
 def write_shards(shuffled: DataFrame, path: str) -> None:

@@ -270,6 +270,39 @@ def test_lists_of_links_in_an_article_go():
     assert main_text.main_text(page) == "Title Some text. one link two three"
 
 
+@pytest.mark.parametrize("wrapper", ["<div>", "<div class='has-sidebar no-comments'>", "<div class='sidebar-left'>", "<div id=page-with-footer class='widget-area'>"])
+@pytest.mark.parametrize("element", ["<article>", "<main>", "<main class='widget'>", "<article class='post category-social-media tag-notice'>", "<div class='category-ads post-related'>"])
+def test_class_names_of_themes_keep_the_article(wrapper, element):
+    text = "The town has a new bridge, and it is open."
+    notice = "<div class='cookie-notice'>We use cookies, as all sites do it now.</div>"
+    page = f"<body>{wrapper}{notice}{element}<h1>Bridge</h1><p>{text}</p><p>{text}</p></{element[1:].split(' ')[0].strip('>')}>"
+    page += "<div id='comments'><article class='comment'><p>What a fine bridge, I went over it.</p></article></div></div></body>"
+    assert main_text.main_text(page) == f"Bridge {text} {text}"
+
+
+def test_lists_of_sources_stay_however_long():
+    for n in (1, 2, 3, 9):
+        links = "".join(f"<li><a href='/{i}'>Report {i}</a></li>" for i in range(n))
+        named = "".join(f"<li><a href='/{i}'>A history of bridges, part {i}</a></li>" for i in range(n))
+        page = f"<article><p>Some text.</p><ul>{named}</ul><h2>Sources</h2><ul>{links}</ul><p>See also:</p><ol>{links}</ol></article>"
+        reports = " ".join(f"Report {i}" for i in range(n))
+        assert main_text.main_text(page) == f"Some text. {' '.join(f'A history of bridges, part {i}' for i in range(n))} Sources {reports} See also: {reports}"
+
+
+def test_adverts_inside_a_line_go():
+    page = "<article><p>One <span class=advertisement>Buy <span>now</span> or <b>never</b></span>two <span class='comment'>three</span>.</p><p>Four <span class='ad'>five</p><p>Six, too.</p></article>"
+    assert main_text.main_text(page) == "One two three. Four Six, too."
+
+
+def test_odd_pages(spark, no_docs):
+    rows = [(1, "<article><p>" + "Many words, and more. " * 200_000, 5, "own"), (None, "<p>One text, twice.", None, None), (None, "<p>One text, twice.", None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, `n.chars` int, text string")
+    found = main_text.extract(pages)
+    assert found.columns == ["page_id", "n.chars", "text"]
+    assert sorted(len(r.text) for r in found.collect()) == [16, 16, 200_000 * 22 - 1]
+    assert main_text.extract(no_docs, "text").count() == 0
+
+
 def test_personal_data_patterns_on_odd_texts():
     """Finds equal those of the plain patterns, and very long words or numbers stay cheap."""
     import itertools
