@@ -45,5 +45,6 @@ WAREHOUSE_TABLES = DIMENSION_TABLES + ("fact_sales", "fact_quarantine")
 # Sample size of the staging type vote.
 INFERENCE_SAMPLE_ROWS = 500
 
-# Largest dimension (in rows) that lookups ship to every task as a broadcast.
+# Largest dimension (in rows, and in bytes) that lookups ship to every task as a broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 200 << 20

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom import config
 from starloom.operators.store import TableStore, new_run_id
-from starloom.plans import analytics, customers, kpis, quality, reconciliation, scenarios, source_checks
+from starloom.plans import analytics, baskets, cube, customer_as_of, customers, kpis, quality, reconciliation, scenarios, source_checks
 from starloom.plans.schemas import COLUMNS
 from starloom.plans.warehouse import (
     LoadInterrupted,
@@ -292,6 +292,15 @@ def customer_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_accounts(_sources(spark, source_dir)["customer_account"], count_versions="versions")
 
 
+def _publish(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table beside the warehouse, for readers outside of Spark, and return it."""
+    store = TableStore(spark, warehouse_root(spark, source_dir) + "/published")
+    run_id = new_run_id()
+    path, rows = store.write(name, df, run_id)
+    store.publish([(name, path, rows)], RUN_DATE, run_id)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # ---- KPIs and reports -----------------------------------------------------------
 
 
@@ -341,13 +350,7 @@ def kpi_margin_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline KPIs as one labelled table, written to the warehouse for consumers."""
-    root = warehouse_root(spark, source_dir)
-    snap = kpis.kpi_snapshot(warehouse(spark, source_dir))
-    store = TableStore(spark, root + "/published")
-    run_id = new_run_id()
-    path, rows = store.write("kpi_snapshot", snap, run_id)
-    store.publish([("kpi_snapshot", path, rows)], RUN_DATE, run_id)
-    return spark.read.parquet(path)
+    return _publish(spark, source_dir, "kpi_snapshot", kpis.kpi_snapshot(warehouse(spark, source_dir)))
 
 
 def rep_gross_margin_pct(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -440,6 +443,25 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return customers.cohort_retention(warehouse(spark, source_dir))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the five others most often bought in the same orders."""
+    return baskets.bought_together(warehouse(spark, source_dir), 5)
+
+
+def dashboard_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals at every time, product and region level, written as a table for dashboards."""
+    wh = warehouse(spark, source_dir)
+    return _publish(spark, source_dir, "dashboard_sales_cube", cube.sales_cube(wh))
+
+
+def fact_customer_as_of_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale with the customer version in force when it was ordered."""
+    src = _sources(spark, source_dir)
+    store = TableStore(spark, _fresh_root(spark, source_dir, "as-of"))
+    history = scenarios.customer_history_load(store, src["customer_account"], src["person"], RUN_DATE)
+    return customer_as_of.sales_as_of(warehouse(spark, source_dir), src["order_head"], history)
+
+
 def margin_alert(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.margin_alert(warehouse(spark, source_dir))
 

@@ -7,10 +7,10 @@ long as it returns one DataFrame per table name.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom import config
 
@@ -44,12 +44,17 @@ def jdbc_reader(url: str, properties: dict[str, str], partitioning: dict[str, di
 def extracts_version(spark: SparkSession, source_dir: str, tables: Iterable[str] = config.SOURCE_TABLES) -> str:
     """A short text that changes when a file of the extracts is added, removed or replaced.
 
-    It comes from the files' names, sizes and modification times; none is opened.
+    It comes from each table's number of files, size and modification time, which
+    the storage tells without a Spark job; no file is opened.
     """
-    paths = [f"{source_dir.rstrip('/')}/{t}.parquet" for t in tables]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    row = files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length")), F.count(F.lit(1))).first()
-    return f"{(row[0] or 0) & (2**64 - 1):016x}{row[1]}"
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    marks = []
+    for table in tables:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{table}.parquet")
+        storage = path.getFileSystem(hadoop)
+        held = storage.getContentSummary(path)
+        marks.append((table, held.getFileCount(), held.getLength(), storage.getFileStatus(path).getModificationTime()))
+    return hashlib.sha1(repr(marks).encode()).hexdigest()[:16]
 
 
 def read_sources(

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import hot_keys, lookup
+from starloom.operators.as_of import as_of_join
+from starloom.operators.joins import hot_keys, lookup, salted, small_enough
 from starloom.operators.keys import max_key, with_dense_keys
 from starloom.operators.upsert import insert_missing, upsert
 from starloom.operators.versions import latest_version, version_history
@@ -56,6 +57,52 @@ def test_lookup_splits_hot_key_without_losing_rows(spark):
     assert out.where("fk is null and name is null").count() == 1
 
 
+def test_large_lookup_reads_each_side_once(spark, workdir, capsys):
+    # A third of the rows has one key and another third none.
+    rows = [(i, [7, None, i][i % 3]) for i in range(3000)]
+    spark.createDataFrame(rows, "id long, fk long").write.parquet(f"{workdir}/fact")
+    spark.range(2000).selectExpr("id as k", "concat('n', id) as name").write.parquet(f"{workdir}/dim")
+    fact, dim = spark.read.parquet(f"{workdir}/fact"), spark.read.parquet(f"{workdir}/dim")
+    out = lookup(fact, dim, "fk", "k", max_rows=10, sample_fraction=0.5)
+    capsys.readouterr()
+    out.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 2 and plan.count("Join") == 1
+    expected = sorted((i, k, f"n{k}" if k is not None and k < 2000 else None) for i, k in rows)
+    assert sorted(out.collect(), key=lambda r: r["id"]) == expected
+    # One key's rows are dealt over many tasks.
+    left, _ = salted(fact, dim, "fk", "k", [7])
+    assert left.where("fk = 7").select("__salt").distinct().count() == 64
+
+
+def test_small_enough_counts_rows_and_bytes(spark):
+    df = spark.range(20_000).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
+    assert small_enough(df) and small_enough(df.select("id"), rows=20_000)
+    assert not small_enough(df, max_rows=100) and not small_enough(df, rows=20_000, max_bytes=1 << 20)
+    assert not small_enough(df.select("id"), rows=3_000_000) and small_enough(df.limit(0))
+
+
+def test_as_of_join_finds_the_version_in_force(spark):
+    t = dt.datetime
+    versions = [
+        (1, t(2020, 1, 1), t(2022, 6, 1, 12), "a"), (1, t(2022, 6, 1, 12), t(2022, 6, 2), "b"),
+        (1, t(2022, 6, 2), None, None), (2, t(2024, 1, 1), None, "x"), (3, t(1990, 1, 1), t(2001, 1, 1), "old"),
+    ]
+    events = [
+        (1, t(2019, 12, 31), None), (1, t(2020, 1, 1), "a"), (1, t(2022, 6, 1, 11, 59), "a"),
+        (1, t(2022, 6, 1, 12), "b"), (1, t(2025, 1, 1), None), (2, t(2023, 1, 1), None), (2, t(2024, 1, 1), "x"),
+        (3, t(2005, 1, 1), None), (4, t(2024, 1, 1), None), (None, t(2024, 1, 1), None),
+    ]
+    events += [(2, t(2024, 5, 1), "x")] * 500  # a hot entity, with equal rows
+    v = spark.createDataFrame(versions, "c long, valid_from timestamp_ntz, valid_to timestamp_ntz, name string")
+    e = spark.createDataFrame([(i, *r) for i, r in enumerate(events)], "n int, c long, at timestamp_ntz, want string")
+    for broadcast in (None, False):
+        found = as_of_join(e, v, "c", "at", ["valid_from", "name"], span=(dt.date(2008, 1, 1), dt.date(2025, 12, 31)),
+                           broadcast=broadcast, sample_fraction=1.0).collect()
+        assert len(found) == len(events) and all(r["name"] == r["want"] for r in found)
+        assert [r["valid_from"] for r in found if r["n"] == 4] == [t(2022, 6, 2)]
+
+
 def test_latest_version_and_history(spark):
     t = dt.datetime
     rows = [
