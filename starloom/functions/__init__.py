@@ -8,6 +8,7 @@ from starloom.functions.dates import (
     weekday_name,
 )
 from starloom.functions.money import cents, money_sum, rate, safe_pct
+from starloom.functions.numbers import whole
 
 __all__ = [
     "cents",
@@ -19,4 +20,5 @@ __all__ = [
     "rate",
     "safe_pct",
     "weekday_name",
+    "whole",
 ]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom import config
 from starloom.operators.store import TableStore, new_run_id
-from starloom.plans import analytics, baskets, cube, customer_as_of, customers, kpis, quality, reconciliation, scenarios, source_checks
+from starloom.plans import analytics, baskets, cube, customer_as_of, customers, fact_updates, kpis, quality, reconciliation, scenarios, source_checks
 from starloom.plans.schemas import COLUMNS
 from starloom.plans.warehouse import (
     LoadInterrupted,
@@ -223,6 +223,17 @@ def fact_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact.select("order_line", "order_id", "date_key", "quantity", "total_amount", "margin_amount", "sales_key")
 
 
+def fact_rebuild_changed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after order headers have changed, with the orders whose header comes from a change."""
+    src = _sources(spark, source_dir)
+    dims = warehouse(spark, source_dir)
+    store = TableStore(spark, _fresh_root(spark, source_dir, "changed-orders"))
+    fact_updates.store_fact(store, dims["fact_sales"], dims["fact_quarantine"], RUN_DATE)
+    changes = read_sources(spark, source_dir, tables=["order_head_change"])["order_head_change"]
+    fact_updates.apply_header_changes(store, src["order_line"], src["order_head"], changes, dims, RUN_DATE)
+    return fact_updates.changed_orders_report(store, dims)
+
+
 def fact_partition_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per order-year partition of the written fact."""
     fact = warehouse(spark, source_dir)["fact_sales"]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import config
-from starloom.functions import cents, date_key, month_name, weekday_name
+from starloom.functions import cents, date_key, month_name, weekday_name, whole
 from starloom.operators.joins import lookup
 from starloom.operators.versions import latest_version
 
@@ -51,10 +51,10 @@ def build_dim_date(
 def latest_accounts(customer_account: DataFrame, *, count_versions: str | None = None) -> DataFrame:
     """Newest version of each customer account (repeats and older versions dropped)."""
     acc = customer_account.select(
-        F.col("customer_id").cast("long").alias("customer_id"),
-        F.col("person_id").cast("long").alias("person_id"),
-        F.col("store_id").cast("long").alias("store_id"),
-        F.col("territory_id").cast("int").alias("territory_id"),
+        whole(customer_account, "customer_id").alias("customer_id"),
+        whole(customer_account, "person_id").alias("person_id"),
+        whole(customer_account, "store_id").alias("store_id"),
+        whole(customer_account, "territory_id", "int").alias("territory_id"),
         F.col("account_number").cast("string").alias("account_number"),
         F.col("modified_at").cast("timestamp_ntz").alias("modified_at"),
     )
@@ -63,7 +63,7 @@ def latest_accounts(customer_account: DataFrame, *, count_versions: str | None =
 
 def person_names(person: DataFrame) -> DataFrame:
     return person.select(
-        F.col("business_entity_id").cast("long").alias("business_entity_id"),
+        whole(person, "business_entity_id").alias("business_entity_id"),
         F.col("first_name").cast("string").alias("first_name"),
         F.col("last_name").cast("string").alias("last_name"),
     )
@@ -94,19 +94,19 @@ def dim_product_source(
     """Product attributes with subcategory and category names; money rounded to cents."""
     rows = rows or {}
     sub = subcategory.select(
-        F.col("product_subcategory_id").cast("int").alias("sub_id"),
+        whole(subcategory, "product_subcategory_id", "int").alias("sub_id"),
         F.col("name").cast("string").alias("subcategory"),
-        F.col("product_category_id").cast("int").alias("cat_ref"),
+        whole(subcategory, "product_category_id", "int").alias("cat_ref"),
     )
     cat = category.select(
-        F.col("product_category_id").cast("int").alias("cat_id"),
+        whole(category, "product_category_id", "int").alias("cat_id"),
         F.col("name").cast("string").alias("category"),
     )
     p = product.select(
-        F.col("product_id").cast("long").alias("product_id"),
+        whole(product, "product_id").alias("product_id"),
         F.col("name").cast("string").alias("product_name"),
-        F.col("product_subcategory_id").cast("int").alias("sub_ref"),
-        F.col("product_model_id").cast("long").cast("string").alias("model"),
+        whole(product, "product_subcategory_id", "int").alias("sub_ref"),
+        whole(product, "product_model_id").cast("string").alias("model"),
         F.col("color").cast("string").alias("color"),
         F.col("size").cast("string").alias("size"),
         cents(F.coalesce(F.col("standard_cost").cast("decimal(19,4)"), F.lit(0).cast("decimal(19,4)")), 12).alias(
@@ -125,7 +125,7 @@ def dim_product_source(
 def dim_territory_source(sales_territory: DataFrame) -> DataFrame:
     """One row per territory id (rows repeating an id are copies)."""
     t = sales_territory.select(
-        F.col("territory_id").cast("int").alias("territory_id"),
+        whole(sales_territory, "territory_id", "int").alias("territory_id"),
         F.col("name").cast("string").alias("territory_name"),
         F.col("country_region_code").cast("string").alias("country_region"),
         F.col("group_name").cast("string").alias("group_name"),
@@ -136,7 +136,7 @@ def dim_territory_source(sales_territory: DataFrame) -> DataFrame:
 def dim_promotion_source(special_offer: DataFrame) -> DataFrame:
     """Promotion attributes; the discount rate rounded to two places with NULL as 0."""
     return special_offer.select(
-        F.col("special_offer_id").cast("int").alias("promotion_id"),
+        whole(special_offer, "special_offer_id", "int").alias("promotion_id"),
         F.col("description").cast("string").alias("promotion_name"),
         F.coalesce(F.col("discount_pct").cast("decimal(19,4)"), F.lit(0).cast("decimal(19,4)"))
         .cast("decimal(5,2)")
@@ -161,15 +161,15 @@ def dim_sales_person_source(
     """
     rows = rows or {}
     reps = sales_rep.select(
-        F.col("business_entity_id").cast("long").alias("sales_person_id"),
-        F.col("territory_id").cast("int").alias("rep_territory"),
+        whole(sales_rep, "business_entity_id").alias("sales_person_id"),
+        whole(sales_rep, "territory_id", "int").alias("rep_territory"),
         cents(
             F.coalesce(F.nullif(F.trim(F.col("sales_quota").cast("string")), F.lit("")).cast("decimal(19,4)"), F.lit(0).cast("decimal(19,4)")), 14
         ).alias("quota"),
     )
     people = person_names(person)
     hires = staff.select(
-        F.col("business_entity_id").cast("long").alias("staff_id"),
+        whole(staff, "business_entity_id").alias("staff_id"),
         F.to_date(F.col("hire_date")).alias("hire_date"),
     )
     rep_rows = rows.get("sales_rep")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import config
-from starloom.functions import cents, date_key, rate
+from starloom.functions import cents, date_key, rate, whole
 from starloom.operators.joins import lookup
 from starloom.plans.schemas import COLUMNS
 
@@ -36,11 +36,11 @@ DATE_OUT_OF_RANGE = "date_out_of_range"
 def line_columns(order_line: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The order-line columns the fact uses, renamed and typed (plus the ``keep`` columns as they are)."""
     return order_line.select(
-        F.col("sales_order_id").cast("long").alias("order_id"),
-        F.col("sales_order_detail_id").cast("long").alias("order_line"),
-        F.col("product_id").cast("long").alias("product_id"),
-        F.col("special_offer_id").cast("int").alias("special_offer_id"),
-        F.col("order_qty").cast("int").alias("quantity"),
+        whole(order_line, "sales_order_id").alias("order_id"),
+        whole(order_line, "sales_order_detail_id").alias("order_line"),
+        whole(order_line, "product_id").alias("product_id"),
+        whole(order_line, "special_offer_id", "int").alias("special_offer_id"),
+        whole(order_line, "order_qty", "int").alias("quantity"),
         F.col("unit_price").cast("decimal(19,4)").alias("unit_price_raw"),
         F.col("unit_price_discount").cast("decimal(19,4)").alias("discount_rate"),
         *keep,
@@ -59,11 +59,11 @@ def distinct_lines(order_line: DataFrame) -> DataFrame:
 
 def order_columns(order_head: DataFrame) -> DataFrame:
     return order_head.select(
-        F.col("sales_order_id").cast("long").alias("order_id"),
+        whole(order_head, "sales_order_id").alias("order_id"),
         F.to_date(F.col("order_date")).alias("order_day"),
-        F.col("customer_id").cast("long").alias("customer_id"),
-        F.col("sales_person_id").cast("long").alias("sales_person_id"),
-        F.col("territory_id").cast("int").alias("territory_id"),
+        whole(order_head, "customer_id").alias("customer_id"),
+        whole(order_head, "sales_person_id").alias("sales_person_id"),
+        whole(order_head, "territory_id", "int").alias("territory_id"),
     )
 
 

@@ -211,6 +211,7 @@ def run_daily_load(
     stop_after: str | None = None,
     gate: Callable[[dict[str, DataFrame]], None] | None = None,
     calendar: tuple[_dt.date, _dt.date] = (config.CALENDAR_START, config.CALENDAR_END),
+    typed: bool = True,
 ) -> LoadResult:
     """Run one daily load into the warehouse below ``root`` and publish it.
 
@@ -219,6 +220,7 @@ def run_daily_load(
     raises :class:`LoadInterrupted` without publishing.  The run id ends with the
     version of the extracts in ``source_dir``, so readers can tell a stale warehouse.
     Staged copies older than seven run days are withdrawn after the publish.
+    ``typed=False`` loads extracts whose values are all text (see ``stage_sources``).
     """
     run_id = new_run_id()
     if reader is None and source_dir is not None:
@@ -226,7 +228,9 @@ def run_daily_load(
     seconds: dict[str, float] = {}
     clock = time.perf_counter()
     sources = read_sources(spark, source_dir, reader=reader)
-    staged, types, source_counts = stage_sources(spark, sources, staging_store(spark, root), run_date, run_id)
+    staged, types, source_counts = stage_sources(
+        spark, sources, staging_store(spark, root), run_date, run_id, typed=typed
+    )
     seconds["staging"] = time.perf_counter() - clock
     if stop_after == "staging":
         raise LoadInterrupted("staging")

@@ -17,15 +17,26 @@ from starloom import config
 Reader = Callable[[SparkSession, str], DataFrame]
 
 
+# How csv extracts are written and read.
+CSV_OPTIONS = {
+    "header": True, "multiLine": True, "escape": '"', "emptyValue": "", "nullValue": None,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def parquet_reader(source_dir: str) -> Reader:
     base = source_dir.rstrip("/")
     return lambda spark, table: spark.read.parquet(f"{base}/{table}.parquet")
 
 
 def csv_reader(source_dir: str) -> Reader:
-    """Untyped extracts: every column arrives as text, so staging's type vote matters."""
+    """Untyped extracts: every column arrives as text.
+
+    Values keep their blanks, quotes (doubled inside quotes) and line breaks, and an
+    empty text in quotes is told from a missing value.
+    """
     base = source_dir.rstrip("/")
-    return lambda spark, table: spark.read.option("header", True).csv(f"{base}/{table}.csv")
+    return lambda spark, table: spark.read.options(**CSV_OPTIONS).csv(f"{base}/{table}.csv")
 
 
 def jdbc_reader(url: str, properties: dict[str, str], partitioning: dict[str, dict] | None = None) -> Reader:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom import config
 from starloom.operators.store import TableStore
-from starloom.sources.inference import apply_types, infer_types
+from starloom.sources.inference import TEXT, apply_types, infer_types
 
 
 def staging_store(spark: SparkSession, warehouse_root: str) -> TableStore:
@@ -33,17 +33,22 @@ def stage_sources(
     *,
     sample_rows: int = config.INFERENCE_SAMPLE_ROWS,
     parallelism: int = 8,
+    typed: bool = True,
 ) -> tuple[dict[str, DataFrame], dict[str, dict[str, str]], dict[str, int]]:
     """Write every source table as a staged copy; return staged frames, types and row counts.
 
     Tables are independent, so their vote and write jobs run concurrently from a
     small driver thread pool and share the cluster.  The staged copies are
     published together in one manifest append.
+
+    ``typed=False`` keeps every value as text instead of voting on types.  A vote
+    sees the first rows only and would turn ``00123`` into a number; the loads
+    parse each column to the type that the warehouse declares for it.
     """
 
     def stage_one(table: str) -> tuple[str, dict[str, str], str, int]:
         df = sources[table]
-        types = infer_types(df, sample_rows)
+        types = infer_types(df, sample_rows) if typed else dict.fromkeys(df.columns, TEXT)
         path, rows = store.write(table, apply_types(df, types), run_id)
         return table, types, path, rows
 

@@ -14,7 +14,7 @@ from starloom import config
 def duckdb_with_sources(source_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per source table of ``source_dir``."""
     con = duckdb.connect()
-    for t in config.SOURCE_TABLES:
+    for t in (*config.SOURCE_TABLES, "order_head_change"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 
