@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom import config
 from starloom.operators.store import TableStore, new_run_id
-from starloom.plans import analytics, baskets, cube, customer_as_of, customers, fact_updates, kpis, quality, reconciliation, scenarios, source_checks
+from starloom.plans import analytics, baskets, cube, customer_as_of, customers, fact_updates, forecast, kpis, quality, reconciliation, scenarios, source_checks
 from starloom.plans.schemas import COLUMNS
 from starloom.plans.warehouse import (
     LoadInterrupted,
@@ -28,12 +28,15 @@ from starloom.plans.warehouse import (
     warehouse_store,
 )
 from starloom.session import checkpoint_root
+from starloom.sources.ranges import stage_in_ranges
 from starloom.sources.reader import extracts_version, read_sources
 from starloom.sources.staging import empty_like, expire_staged, stage_sources
 
 RUN_DATE = config.DEFAULT_RUN_DATE
 # Country codes compared by the region margin ratio job.
 RATIO_REGIONS = ("US", "DE")
+# First month of the bundled forecast; the months after it can be held against what was sold.
+FORECAST_START = _dt.date(2025, 1, 1)
 
 
 def _source_root(spark: SparkSession, source_dir: str) -> str:
@@ -473,6 +476,11 @@ def fact_customer_as_of_sale(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_as_of.sales_as_of(warehouse(spark, source_dir), src["order_head"], history)
 
 
+def demand_forecast(spark: SparkSession, source_dir: str, start: _dt.date = FORECAST_START) -> DataFrame:
+    """Pieces of each product expected in the six months from ``start`` on, and those sold."""
+    return forecast.demand_forecast(warehouse(spark, source_dir), start)
+
+
 def margin_alert(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.margin_alert(warehouse(spark, source_dir))
 
@@ -537,6 +545,19 @@ def src_orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_checks.orphan_references(_sources(spark, source_dir))
 
 
+def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, distinct values, range and text length of every source column."""
+    return source_checks.column_profile(_sources(spark, source_dir))
+
+
+def source_extract_by_range(spark: SparkSession, source_dir: str, rows_per_range: int = 50_000) -> DataFrame:
+    """Stage every source table from key ranges read side by side and list the ranges."""
+    store = TableStore(spark, _fresh_root(spark, source_dir, "ranges") + "/staging")
+    staged = stage_in_ranges(spark, _sources(spark, source_dir), store, RUN_DATE, new_run_id(), rows_per_range)
+    rows = [(t, n, r.first, r.last, r.rows) for t, ranges in staged.items() for n, r in enumerate(ranges, 1)]
+    return spark.createDataFrame(rows, "table_name string, range_no int, first_key long, last_key long, row_count long")
+
+
 def src_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     return source_checks.late_lines(src["order_line"], src["order_head"], 14)

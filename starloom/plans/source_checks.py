@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.operators.joins import lookup
 from starloom.plans.dimensions import latest_accounts
@@ -109,3 +110,32 @@ def late_lines(order_line: DataFrame, order_head: DataFrame, late_days: int = 14
         "modified_at",
         F.floor(micros / F.lit(day)).cast("int").alias("days_late"),
     )
+
+
+def column_profile(sources: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of each table: rows, gaps, distinct values (estimated), range and text length.
+
+    Every table is read once, however many columns it has.
+    """
+    return reduce(DataFrame.unionByName, [_profile(name, df) for name, df in sources.items()])
+
+
+def _profile(table: str, df: DataFrame) -> DataFrame:
+    measures, rows = [F.count(F.lit(1)).alias("rows")], []
+    for i, field in enumerate(df.schema.fields):
+        column = F.col(f"`{field.name}`")
+        text = isinstance(field.dataType, T.StringType)
+        measures += [
+            F.count(column).alias(f"filled{i}"),
+            # One percent standard error.
+            F.approx_count_distinct(column, 0.01).alias(f"distinct{i}"),
+            F.min(column).cast("string").alias(f"min{i}"),
+            F.max(column).cast("string").alias(f"max{i}"),
+            (F.max(F.length(column)) if text else F.lit(None)).cast("int").alias(f"length{i}"),
+        ]
+        rows.append(F.struct(
+            F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), F.col("rows").alias("row_count"),
+            (F.col("rows") - F.col(f"filled{i}")).alias("null_count"), F.col(f"distinct{i}").alias("distinct_values"),
+            F.col(f"min{i}").alias("min_value"), F.col(f"max{i}").alias("max_value"), F.col(f"length{i}").alias("max_length"),
+        ))
+    return df.agg(*measures).select(F.inline(F.array(*rows)))

@@ -13,13 +13,14 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import config
+from starloom.sources.ranges import key_ranges
 
 Reader = Callable[[SparkSession, str], DataFrame]
 
 
 # How csv extracts are written and read.
 CSV_OPTIONS = {
-    "header": True, "multiLine": True, "escape": '"', "emptyValue": "", "nullValue": None,
+    "header": True, "multiLine": True, "escape": '"',
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 }
 
@@ -36,18 +37,25 @@ def csv_reader(source_dir: str) -> Reader:
     empty text in quotes is told from a missing value.
     """
     base = source_dir.rstrip("/")
-    return lambda spark, table: spark.read.options(**CSV_OPTIONS).csv(f"{base}/{table}.csv")
+    # Fields without quotes and text are missing; no value holds the NUL that stands for them.
+    return lambda spark, table: spark.read.options(**CSV_OPTIONS, nullValue="\0").csv(f"{base}/{table}.csv")
 
 
-def jdbc_reader(url: str, properties: dict[str, str], partitioning: dict[str, dict] | None = None) -> Reader:
-    """Read source tables over JDBC; ``partitioning[table]`` may give
-    ``column``/``lowerBound``/``upperBound``/``numPartitions`` for a parallel scan."""
+def jdbc_reader(url: str, properties: dict[str, str], keys: dict[str, str] | None = None, rows_per_range: int = 1_000_000) -> Reader:
+    """Read source tables over JDBC.
+
+    ``keys`` names the whole-number key column of the tables to read in parallel: the
+    database then gets a query for each key range (see ``key_ranges``), all of which
+    Spark reads side by side.  Other tables are read in one stream.
+    """
 
     def read(spark: SparkSession, table: str) -> DataFrame:
-        opts = dict((partitioning or {}).get(table, {}))
-        if opts:
-            return spark.read.jdbc(url, table, properties=properties, **opts)
-        return spark.read.jdbc(url, table, properties=properties)
+        key = (keys or {}).get(table)
+        if key is None:
+            return spark.read.jdbc(url, table, properties=properties)
+        found = key_ranges(spark.read.jdbc(url, f"(SELECT {key} FROM {table}) keys", properties=properties), rows_per_range)
+        conditions = [r.predicate(key) for r in found]
+        return spark.read.jdbc(url, table, predicates=conditions or ["1 = 0"], properties=properties)
 
     return read
 
