@@ -29,7 +29,7 @@ def money_sum(col: Column) -> Column:
 def safe_pct(numerator: Column, denominator: Column) -> Column:
     """100 * numerator / denominator as a double, NULL when the denominator is 0 or NULL.
 
-    The division is done on exact decimals first and only the quotient becomes a double.
+    Exact sums become doubles before the division, so the result has about 15 digits.
     """
     num = numerator.cast("double")
     den = denominator.cast("double")

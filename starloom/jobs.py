@@ -104,15 +104,13 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     reports: list[DataFrame] = []
 
     def gate(tables: dict[str, DataFrame]) -> None:
-        reports.append(quality.gate_report(tables))
-        quality.assert_quality(tables)
+        reports.append(quality.assert_quality(tables))
 
-    published = True
     try:
         run_daily_load(spark, source_dir, root, RUN_DATE, gate=gate)
-    except quality.QualityGateError:
-        published = False
-    return reports[0].withColumn("published", F.lit(published))
+    except quality.QualityGateError as failed:
+        return failed.report.withColumn("published", F.lit(False))
+    return reports[0].withColumn("published", F.lit(True))
 
 
 def source_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,9 +244,10 @@ def fact_partition_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_sales_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each distinct order with its sales channel (see :mod:`starloom.plans.channels`)."""
-    from starloom.plans.channels import assign_channels
+    """Store the sales channel dimension and assign each order to a channel (see :mod:`starloom.plans.channels`)."""
+    from starloom.plans.channels import assign_channels, channel_dimension
 
+    _publish(spark, source_dir, "dim_sales_channel", channel_dimension(spark))
     return assign_channels(_sources(spark, source_dir)["order_head"])
 
 

@@ -212,7 +212,11 @@ def check_type_bounds(wh: Tables) -> DataFrame:
 
 
 class QualityGateError(RuntimeError):
-    """The warehouse failed a quality threshold and was not published."""
+    """The warehouse failed a quality threshold and was not published; ``report`` lists all checks."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
 
 
 # Default thresholds of the quality gate: most violations allowed per check.
@@ -240,9 +244,13 @@ def gate_report(wh: Tables, thresholds: dict[str, int] | None = None) -> DataFra
     )
 
 
-def assert_quality(wh: Tables, thresholds: dict[str, int] | None = None) -> None:
-    """Raise :class:`QualityGateError` when any check exceeds its threshold."""
-    failed = gate_report(wh, thresholds).where(~F.col("passed")).collect()
+def assert_quality(wh: Tables, thresholds: dict[str, int] | None = None) -> DataFrame:
+    """The gate's report, computed once; raises :class:`QualityGateError` when a check exceeds its threshold."""
+    report = gate_report(wh, thresholds)
+    rows = report.collect()  # one row per declared constraint
+    checked = report.sparkSession.createDataFrame(rows, report.schema)
+    failed = [r for r in rows if not r["passed"]]
     if failed:
         summary = ", ".join(f"{r['check']} {r['table_name']}.{r['column_name']}={r['found']}" for r in failed)
-        raise QualityGateError(f"quality gate failed: {summary}")
+        raise QualityGateError(f"quality gate failed: {summary}", checked)
+    return checked
