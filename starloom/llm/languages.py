@@ -8,7 +8,7 @@ a language. The language whose profile has the highest cosine with the text wins
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,9 @@ DIMENSIONS = 1024
 #: Texts of each language that its profile is made from.
 MAX_TEXTS = 4000
 UNKNOWN = "und"
+#: Runs and texts whose vectors are held at once.
+_RUNS = 8192
+_TEXTS = 4096
 
 
 @cache
@@ -29,15 +32,16 @@ def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
-@cache
+@lru_cache(20_000)
 def _letter_vector(code: int) -> np.ndarray:
     return (np.random.default_rng([7, code]).integers(0, 2, DIMENSIONS) * 2 - 1).astype(np.int8)
 
 
-def _runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct three-letter runs of each text: text, run and count, and the vectors of the runs.
+def _vectors(texts: list[str | None]) -> np.ndarray:
+    """The sum of the vectors of all three-letter runs of each text; zeros for a text without letters.
 
     Case doesn't matter; whatever stands between words counts as one blank, as do the text's ends.
+    However many different runs there are, a bounded number of them is held as vectors.
     """
     lowered = [f" {t.lower()} " if t else " " for t in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -55,8 +59,22 @@ def _runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     keys, counts = np.unique(keys[text[:-2] == text[2:]], return_counts=True)
     kinds, run = np.unique(keys % n**3, return_inverse=True)
     table = np.stack([_letter_vector(int(c)) for c in alphabet]) if n else np.zeros((1, DIMENSIONS), np.int8)
-    bound = np.roll(table, 2, axis=1)[kinds // n**2] * np.roll(table, 1, axis=1)[kinds // n % n] * table[kinds % n]
-    return keys // n**3, run, counts, bound
+    first, second = np.roll(table, 2, axis=1), np.roll(table, 1, axis=1)
+    edges, counts = np.searchsorted(keys // n**3, np.arange(len(texts) + 1)), counts.astype(np.float32)
+    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(kinds), _RUNS):
+        part = kinds[start : start + _RUNS]
+        bound = (first[part // n**2] * second[part // n % n] * table[part % n]).astype(np.float32)
+        for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
+            lo, hi = lo + np.searchsorted(run[lo:hi], (start, start + _RUNS))
+            if hi > lo:
+                vectors[i] += counts[lo:hi] @ bound[run[lo:hi] - start]
+    return vectors
+
+
+def _blocks(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray]]:
+    """The vectors of some texts at a time, with the place of the first one."""
+    return ((lo, _vectors(texts[lo : lo + _TEXTS])) for lo in range(0, len(texts), _TEXTS))
 
 
 def profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts: int = MAX_TEXTS) -> dict[str, np.ndarray]:
@@ -72,13 +90,12 @@ def profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", max_te
         sums: dict[str, np.ndarray] = {}
         for batch in pieces(batches):
             langs = np.array(batch.column("lang").to_pylist(), object)
-            texts, runs, counts, bound = _runs(batch.column("text").to_pylist())
-            for name in set(langs):
-                own = langs[texts] == name
-                weights = np.bincount(runs[own], counts[own], minlength=len(bound))
-                sums[name] = sums.get(name, 0) + weights.astype(np.float32) @ bound.astype(np.float32)
+            for start, vectors in _blocks(batch.column("text").to_pylist()):
+                names = langs[start : start + len(vectors)]
+                for name in set(names):
+                    sums[name] = sums.get(name, 0) + vectors[names == name].sum(axis=0, dtype=np.float64)
         for name, total in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([name] * DIMENSIONS), pa.array(np.arange(DIMENSIONS)), pa.array(total.astype(np.float64))], ["lang", "i", "x"])
+            yield pa.RecordBatch.from_arrays([pa.array([name] * DIMENSIONS), pa.array(np.arange(DIMENSIONS)), pa.array(total)], ["lang", "i", "x"])
 
     found: dict[str, np.ndarray] = {}
     for r in drawn.mapInArrow(bundle, "lang string, i long, x double").groupBy("lang", "i").agg(F.sum("x").alias("x")).collect():
@@ -99,14 +116,12 @@ def identify(docs: DataFrame, known: dict[str, np.ndarray], key: str = "doc_id",
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "__text"):
             langs, scores = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
-            owner, runs, counts, bound = _runs(batch.column("__text").to_pylist())
-            edges = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
-                if hi > lo and names:
-                    vector = counts[lo:hi].astype(np.float32) @ bound[runs[lo:hi]].astype(np.float32)
-                    cosines = vector @ matrix / max(float(np.linalg.norm(vector)), 1e-9)
-                    best = int(np.argmax(cosines))
-                    langs[i], scores[i] = names[best], min(1.0, max(0.0, float(cosines[best])))
+            for start, vectors in _blocks(batch.column("__text").to_pylist()) if names else ():
+                lengths = np.linalg.norm(vectors, axis=1)
+                cosines = vectors @ matrix / np.maximum(lengths, 1e-9)[:, None]
+                best = cosines.argmax(axis=1)
+                for i in np.flatnonzero(lengths):
+                    langs[start + i], scores[start + i] = names[best[i]], min(1.0, max(0.0, float(cosines[i, best[i]])))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores)], [key, "lang_pred", "score"])
 
     return texts.mapInArrow(compare, f"{key} {texts.schema[0].dataType.simpleString()}, lang_pred string, score double")

@@ -319,3 +319,46 @@ def test_personal_data_patterns_on_odd_texts():
         text = "".join(parts)
         assert [s[:2] for s in pattern_spans(text) if s[2] == "ip"] == [m.span() for m in address.finditer(text) if holds("ip", m[0])], text
     assert pattern_spans("x" * 300_000 + " @ " + "9" * 300_000 + ".1.1.1 " + "0" * 5000 + "1.2.3.4") == [(600_010, 605_017, "ip")]
+
+
+def test_short_items_are_found_as_whole_lines(spark):
+    texts = ["Answer: see below\n What is LOVE?\nmore", "what is love and what not", "what is love", "So,\nwhat is\nlove", "Yes\n", "yes or no", None, "a b c d\nwhat is love\nwhat is love"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is love?"), (2, "yes"), (3, "..."), (4, "a b c d")], "item_id long, text string")
+    found = decontamination.contaminated(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.longest_tile) for r in found) == [(0, 1, 3), (2, 1, 3), (4, 2, 1), (7, 1, 3), (7, 4, 4)]
+
+
+def test_items_with_a_common_stem_cost_in_proportion():
+    import time
+
+    import pyarrow as pa
+
+    stem = "which of the following statements about this is true "
+
+    def seconds(n):
+        seeds = decontamination._seeds([*range(n)], pa.array([stem + prose(i, 40) for i in range(n)]))
+        texts = pa.array([stem + prose(9999 + i, 300) for i in range(20)] + [stem + prose(5, 40)])
+        start = time.perf_counter()
+        assert [m[:2] for m in decontamination._matches(texts, seeds, 0.5)] == [(20, 5)]
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert min(seconds(4000) for _ in range(3)) < 8 * min(seconds(1000) for _ in range(3))
+
+
+def test_vectors_of_many_different_runs_stay_small(monkeypatch):
+    import tracemalloc
+
+    draw = random.Random(2)
+    text = "".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(300_000))
+    tracemalloc.start()
+    whole = languages._vectors([text, None, "ab ab"])
+    assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    tracemalloc.stop()
+    monkeypatch.setattr(languages, "_RUNS", 1 << 20)
+    few = ["".join(text[:2000]), "1 2", "ab ab"]
+    assert (languages._vectors(few)[2] == whole[2]).all() and not whole[1].any()
+    blocked = languages._vectors(few)
+    monkeypatch.setattr(languages, "_RUNS", 7)
+    assert (languages._vectors(few) == blocked).all()
