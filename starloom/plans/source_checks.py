@@ -127,8 +127,8 @@ def _profile(table: str, df: DataFrame) -> DataFrame:
         text = isinstance(field.dataType, T.StringType)
         measures += [
             F.count(column).alias(f"filled{i}"),
-            # One percent standard error.
-            F.approx_count_distinct(column, 0.01).alias(f"distinct{i}"),
+            # Below one percent standard error; the sign keeps empty texts, which sketches leave out.
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), column.cast("string")), 14)).alias(f"distinct{i}"),
             F.min(column).cast("string").alias(f"min{i}"),
             F.max(column).cast("string").alias(f"max{i}"),
             (F.max(F.length(column)) if text else F.lit(None)).cast("int").alias(f"length{i}"),
