@@ -3,8 +3,10 @@
 Every text becomes a sketch of up to 128 of its shingles. Sets that share a sampled token meet in a
 bucket; buckets are compared by brute force, and large ones split again on further shared tokens.
 Runs with other samples repeat this until the target recall. Sketches only tell which texts belong to
-one group, by links that hold it together; inside a group all texts are compared by their whole
-shingle sets, so that an estimate never decides on a link.
+one group, by links that hold it together; inside a group texts are compared by their whole shingle
+sets, so that an estimate never decides on a link. A large group is first held against one of its
+texts: all texts close enough to that one are linked to each other as well, and only the rest is
+compared further.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ CROWDED_BUCKET = 4096
 PART_WORDS, PART_TEXTS = 1 << 20, 1024
 #: A bucket is split again if the last split left at most this share of the one before; else its sets share too much to part.
 SHRINKS = 1 / 8
+#: The shares in which sets differ obey the triangle inequality. So two texts this similar to a third are linked, and
+#: none of them is linked to a text that is less similar to the third than REMOTE. Both leave room for rounding.
+CLOSE, REMOTE = (1 + SIMILARITY) / 2 + 1e-9, (3 * SIMILARITY - 1) / 2 - 1e-9
 _BINS = 128
 #: Sketches agree to a few hundredths with the sets.
 _CANDIDATE = SIMILARITY - 0.15
@@ -142,6 +147,15 @@ def _similar(words: Words) -> np.ndarray:
     return similar
 
 
+def _likeness(words: Words) -> np.ndarray:
+    """Jaccard similarity of the whole shingle set of each text to that of the first."""
+    n, values = len(words.first) - 1, _shingles(words)
+    row, shingle = (values >> np.uint64(48)).astype(np.int64), values << np.uint64(16)
+    size = np.bincount(row, minlength=n)
+    common = np.bincount(row[np.isin(shingle, shingle[: size[0]])], minlength=n)
+    return common / (size + size[0] - common)
+
+
 def _binary(rows: np.ndarray) -> pa.Array:
     return pa.array([r.tobytes() for r in np.ascontiguousarray(rows)], pa.binary())
 
@@ -186,6 +200,26 @@ def _buckets(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Tabl
         yield pa.concat_tables(rest).combine_chunks()
 
 
+def _sketch_likeness(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    matrix = _matrix(table.column("sketch"))
+    return table, _alike(matrix, matrix[0])
+
+
+def _meant(table: pa.Table) -> pa.Table:
+    """Each text once: rows with equal keys may hold other texts than the one meant, or the same again."""
+    table = table.filter(pa.array(_whole(words_of(_column(table, "text"))) == table.column("words").to_numpy()))
+    ids = _column(table, "id")
+    if len(ids) < 2:
+        return table
+    again = pc.equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)
+    return table.filter(pa.array(np.concatenate([[True], ~again])))
+
+
+def _text_likeness(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    table = _meant(table)
+    return table, _likeness(words_of(_column(table, "text")))
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that join the similar sketches inside each bucket."""
     for table in _buckets(batches, "sketch"):
@@ -196,9 +230,33 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
 
 
-def _in_parts(rows: DataFrame, parts: Column) -> DataFrame:
-    """Deals each bucket into ``parts``, with a bucket of its own for every part and, ``across``, every two of them."""
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+def _beside_first(rows: DataFrame, parts: Column, large: str, kept: list[str], likeness: Callable[[pa.Table], tuple[pa.Table, np.ndarray]]) -> DataFrame:
+    """The columns ``kept`` of each ``bucket`` with the ``likeness`` of its rows to its ``first``.
+
+    Every part of a bucket gets a copy of the first row, so the work grows with the rows.
+    """
+    part = F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), parts)))
+    dealt = rows.withColumn("part", F.explode(part)).withColumn("whole", F.col("bucket")).withColumn("bucket", F.xxhash64("bucket", "part"))
+    schema = dealt.select("whole", *kept).schema.add("likeness", "double")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _buckets(batches, large):
+            table, found = likeness(table)
+            copied = int(table.column("part")[0].as_py() > 0)
+            yield from table.select(["whole", *kept]).append_column("likeness", pa.array(found)).slice(copied).to_batches()
+
+    return dealt.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(compare, schema).withColumnRenamed("whole", "bucket")
+
+
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """Deals each bucket into parts, with a bucket of its own for every part and, ``across``, every two of them.
+
+    Its ``near`` rows form ``nears`` parts, numbered below 0, that meet none but the ``fars`` parts of the others.
+    """
+    zero, mixed = F.lit(0).cast("long"), F.xxhash64("id")
+    part = F.when(F.col("near"), -1 - F.pmod(mixed, F.greatest("nears", F.lit(1)))).otherwise(F.pmod(mixed, F.col("fars")))
+    others = F.sequence(F.when(F.col("near"), zero).otherwise(-F.col("nears")), F.col("fars") - 1)
+    dealt = rows.withColumn("part", part).withColumn("other", F.explode(others))
     return dealt.withColumn("bucket", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))).withColumn("across", F.expr("part <> other")).drop("other")
 
 
@@ -226,15 +284,21 @@ def _candidates(sets: DataFrame, runs: int) -> DataFrame:
     found, draws = None, runs
     members = split(sets.select("id", "sketch", F.lit(0).cast("long").alias("bucket"), F.lit(2**62).alias("size")), runs)
     while True:
-        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.max("above").alias("above")).where("size > 1")
+        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.max("above").alias("above"), F.min("id").alias("first")).where("size > 1")
         shared = checkpointed(members.select("id", "bucket").join(sizes, "bucket").join(sets.select("id", "sketch"), "id"))
         crowded = F.col("size") > CROWDED_BUCKET
         parting = crowded & (F.col("size") <= F.col("above") * SHRINKS)
         whole = shared.where(~crowded).select("id", "bucket", "sketch")
+        joined = None
         if not shared.where(crowded).isEmpty():
-            dealt = _in_parts(shared.where(crowded & ~parting), F.ceil(2 * F.col("size") / CROWDED_BUCKET))
+            beside = _beside_first(shared.where(crowded & ~parting), F.ceil(F.col("size") / CROWDED_BUCKET), "sketch", ["id", "first", "sketch"], _sketch_likeness)
+            beside = checkpointed(beside.withColumn("near", F.col("likeness") >= _CANDIDATE))
+            joined = beside.where("near and id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+            parts = [F.ceil(2 * F.count_if(side) / CROWDED_BUCKET).alias(name) for name, side in (("nears", F.col("near")), ("fars", ~F.col("near")))]
+            dealt = _in_parts(beside.join(beside.groupBy("bucket").agg(*parts).where("fars > 0"), "bucket"))
             whole = whole.union(dealt.where("across").select("id", "bucket", "sketch"))
         pairs = whole.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(_compare, f"a {id_type}, b {id_type}")
+        pairs = pairs if joined is None else pairs.union(joined)
         found = pairs if found is None else found.union(pairs)
         large = shared.where(parting)
         if large.isEmpty():
@@ -244,25 +308,36 @@ def _candidates(sets: DataFrame, runs: int) -> DataFrame:
 
 
 def _links(groups: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Compares all texts of each group ``bucket`` of ``id``, ``words``, ``n_words`` by their whole shingle sets.
+    """Links between the texts of each group ``bucket`` of ``id``, ``words``, ``n_words`` by their whole shingle sets.
 
     Gives ``a``, the number ``n_links`` of its links and one of them, ``b``, or null; these join what all
-    links join. A text of a large group has a row for each part that it is compared with.
+    links join. A text of a large group has a row for each part that it is compared with, and one for
+    its links to all texts close to the group's first, if it is one of them.
     """
-    sizes = groups.groupBy("bucket").agg(F.ceil(F.greatest(F.sum("n_words") / PART_WORDS, F.count(F.lit(1)) / PART_TEXTS)).alias("parts"))
-    dealt = _in_parts(groups.select("id", "words", "bucket").join(sizes, "bucket"), F.col("parts")).drop("parts")
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(dealt, "id")
+
+    def parts(side: Column) -> Column:
+        return F.ceil(F.greatest(F.sum(F.when(side, F.col("n_words")).otherwise(0)) / PART_WORDS, F.count_if(side) / PART_TEXTS))
+
+    groups = groups.join(groups.groupBy("bucket").agg(parts(F.lit(True)).alias("parts"), F.min("id").alias("first")), "bucket")
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    dealt = groups.where("parts = 1").selectExpr("id", "words", "bucket", "false AS near", "0L AS nears", "1L AS fars")
+    close, large = None, groups.where("parts > 1")
+    if not large.isEmpty():
+        beside = _beside_first(texts.join(large, "id"), F.col("parts"), "text", ["id", "first", "words", "n_words"], _text_likeness)
+        beside = checkpointed(beside.withColumn("near", F.col("likeness") >= CLOSE))
+        near = F.col("near")
+        beside = beside.join(beside.groupBy("bucket").agg(parts(near).alias("nears"), parts(~near).alias("fars"), F.count_if(near).alias("n_near")), "bucket")
+        close = beside.where("near").select(F.col("id").alias("a"), (F.col("n_near") - 1).alias("n_links"), F.expr("nullif(first, id)").alias("b"))
+        nears = F.when(F.col("likeness") >= REMOTE, F.col("nears")).otherwise(0).alias("nears")
+        dealt = dealt.union(beside.where("fars > 0").select("id", "words", "bucket", "near", nears, "fars"))
+    texts = texts.join(_in_parts(dealt), "id")
     id_type = groups.schema["id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _buckets(batches, "text"):
-            # Rows with equal keys may hold other texts than the one meant, or the same again.
-            table = table.filter(pa.array(_whole(words_of(_column(table, "text"))) == table.column("words").to_numpy()))
-            ids = _column(table, "id")
+            table = _meant(table)
+            ids, part = _column(table, "id"), table.column("part").to_numpy()
             if len(ids) > 1:
-                again = pc.equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)
-                table = table.filter(pa.array(np.concatenate([[True], ~again])))
-                ids, part = _column(table, "id"), table.column("part").to_numpy()
                 similar = _similar(words_of(_column(table, "text")))
                 if table.column("across")[0].as_py():  # each part has a bucket for itself as well
                     similar &= part[:, None] != part
@@ -272,7 +347,8 @@ def _links(groups: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame
                     b[one] = other
                 yield pa.RecordBatch.from_arrays([ids, pa.array(similar.sum(axis=1)), ids.take(pa.array(b, mask=b < 0))], ["a", "n_links", "b"])
 
-    return texts.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(compare, f"a {id_type}, n_links long, b {id_type}")
+    links = texts.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(compare, f"a {id_type}, n_links long, b {id_type}")
+    return links if close is None else links.union(close)
 
 
 def _classes(docs: DataFrame, recall: float, key: str, text: str) -> DataFrame:

@@ -19,6 +19,10 @@ from starloom.llm.rows import key_of, with_own_keys
 from starloom.llm.words import Words, pieces, utf8, window_hashes, within_text, words_of
 
 
+#: So many of the most common anchors or stretches are looked up in a broadcast table.
+COMMONEST = 10_000
+
+
 def _rolling(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     """``best`` of every ``width`` values in a row, by doubling."""
     have = 1
@@ -51,6 +55,21 @@ def _first_of_each(*columns: np.ndarray) -> np.ndarray:
     return order[new]
 
 
+def _shared(rows: DataFrame, value: str) -> DataFrame:
+    """The rows whose ``value`` several keys have, with ``__lowest``, the lowest of these keys.
+
+    The rows of one value would all meet in one task. Those of the commonest values learn its lowest
+    key from a broadcast instead and are spread over all tasks.
+    """
+    counted = rows.groupBy(value).agg(F.min("__key").alias("__lowest"), F.max("__key").alias("__highest"), F.count(F.lit(1)).alias("__n"))
+    counted = counted.where("__n > 1 and __lowest < __highest")  # both uses read all columns, so Spark counts once
+    common = counted.orderBy(F.desc("__n"), value).limit(COMMONEST).select(F.col(value).alias("__common"), F.col("__lowest").alias("__known"))
+    rows = rows.join(F.broadcast(common), F.col(value) == F.col("__common"), "left")
+    meets = F.when(F.col("__common").isNull(), F.col(value)).otherwise(F.xxhash64(*rows.columns))
+    found = rows.withColumn("__meets", meets).join(counted.select(F.col(value).alias("__value"), "__lowest"), F.col("__meets") == F.col("__value"), "left")
+    return found.withColumn("__lowest", F.coalesce("__known", "__lowest")).where("__lowest is not null").drop("__common", "__known", "__meets", "__value")
+
+
 def repeated_stretches(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``__key`` and ``__starts``, the first words of stretches that also lie in a text of a lower key."""
     texts = docs.select(F.col(key).alias("__key"), F.col(text).alias("__text"))
@@ -65,8 +84,7 @@ def repeated_stretches(docs: DataFrame, length: int = 50, key: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column("__key").take(pa.array(rows[one])), pa.array(hashes[one].view(np.int64))], ["__key", "__anchor"])
 
     found = texts.mapInArrow(seeds, f"__key {key_type}, __anchor long")
-    shared = found.groupBy("__anchor").agg(F.min("__key").alias("a"), F.max("__key").alias("b")).where("a < b").select("__anchor")
-    seeded = found.join(shared, "__anchor").groupBy("__key").agg(F.collect_set("__anchor").alias("__anchors"))
+    seeded = _shared(found, "__anchor").groupBy("__key").agg(F.collect_set("__anchor").alias("__anchors"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces((b.filter(b.column("__anchors").is_valid()) for b in batches), "__text"):
@@ -91,8 +109,7 @@ def repeated_stretches(docs: DataFrame, length: int = 50, key: str = "doc_id", t
 
     # Both joins with the texts deal them out alike, so Spark shuffles them once.
     stretches = texts.join(seeded, "__key", "left").mapInArrow(extend, f"__key {key_type}, __start int, __stretch long")
-    earliest = stretches.groupBy("__stretch").agg(F.min("__key").alias("__earliest"), F.max("__key").alias("__latest")).where("__earliest < __latest")
-    repeats = stretches.join(earliest, "__stretch").where("__key > __earliest")
+    repeats = _shared(stretches, "__stretch").where("__key > __lowest")
     return repeats.groupBy("__key").agg(F.collect_set("__start").alias("__starts"))
 
 

@@ -76,6 +76,24 @@ def test_links_to_all_similar_texts_count(spark, crowds, monkeypatch, part_texts
     assert {r.doc_id: r.n_links for r in found} == {k: links[9000 if k == 9003 else k] for k in texts}
 
 
+def test_close_copies_add_work_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", 20)
+    monkeypatch.setattr(near_duplicates, "CROWDED_BUCKET", 16)
+    deal, dealt = near_duplicates._in_parts, []
+    monkeypatch.setattr(near_duplicates, "_in_parts", lambda rows: dealt.append(deal(rows)) or dealt[-1])
+
+    def compared(n: int) -> int:
+        dealt.clear()
+        texts = {i: changed(prose(1, 200), 3 + i % 4 if i < 100 and i % 12 == 9 else 1, i) for i in range(n)}
+        found = near_duplicates.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+        pairs = similar_pairs(texts)
+        links, classes = Counter(key for pair in pairs for key in pair), lowest_of_groups(texts, pairs)
+        assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (classes[i], links[i]) for i in texts}
+        return sum(rows.count() for rows in dealt)
+
+    assert compared(400) <= 2.5 * compared(200)
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     kept = near_duplicates.without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
@@ -99,6 +117,15 @@ def test_passages_of_earlier_documents_go(spark):
     assert short == {k: v[0] for k, v in kept_words(texts | {12: None}, 7).items()}
 
 
+def test_common_passages_go_whether_looked_up_or_not(spark, monkeypatch):
+    shared = [prose(900 + i, 55) for i in range(4)]
+    texts = {i: prose(i, 20) + " " + shared[0 if i % 3 else i % 4] + " " + prose(1000 + i, 20) for i in range(120)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    for commonest in (passages.COMMONEST, 2):
+        monkeypatch.setattr(passages, "COMMONEST", commonest)
+        assert {r.doc_id: (r.kept, r.n_words) for r in passages.without_repeats(docs).collect()} == kept_words(texts)
+
+
 # Quality rules
 
 
