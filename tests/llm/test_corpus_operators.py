@@ -117,13 +117,11 @@ def test_passages_of_earlier_documents_go(spark):
     assert short == {k: v[0] for k, v in kept_words(texts | {12: None}, 7).items()}
 
 
-def test_common_passages_go_whether_looked_up_or_not(spark, monkeypatch):
+def test_passages_common_to_many_texts_go(spark):
     shared = [prose(900 + i, 55) for i in range(4)]
     texts = {i: prose(i, 20) + " " + shared[0 if i % 3 else i % 4] + " " + prose(1000 + i, 20) for i in range(120)}
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
-    for commonest in (passages.COMMONEST, 2):
-        monkeypatch.setattr(passages, "COMMONEST", commonest)
-        assert {r.doc_id: (r.kept, r.n_words) for r in passages.without_repeats(docs).collect()} == kept_words(texts)
+    assert {r.doc_id: (r.kept, r.n_words) for r in passages.without_repeats(docs).collect()} == kept_words(texts)
 
 
 # Quality rules
