@@ -98,6 +98,7 @@ def lookup(
     dim_rows: int | None = None,
     skew_split: bool = True,
     keys_from: DataFrame | None = None,
+    once_per: str | None = None,
     hot_fraction: float = 0.001,
     sample_fraction: float = 0.01,
     max_hot_keys: int = 1000,
@@ -112,11 +113,17 @@ def lookup(
     the dimension's row count where the caller knows it (for instance from the
     write that produced it).  ``keys_from`` is a table with the column ``fact_key``
     that is cheaper to sample than ``fact``, such as the stored table it comes from.
+
+    ``once_per`` names a column of ``fact`` whose repeats are copies of a row, of which
+    one is kept.  A shuffle join drops the others where its own shuffle has brought
+    them together, so that the rows are not shuffled twice.
     """
     d = dim.withColumnRenamed(dim_key, "__dim_key")
     on = F.col(fact_key) == F.col("__dim_key")
     if broadcast is None:
         broadcast = small_enough(dim, max_rows, dim_rows)
+    if once_per and (broadcast or not skew_split):
+        fact = fact.dropDuplicates([once_per])
     if broadcast:
         return fact.join(F.broadcast(d), on, "left").drop("__dim_key")
     if not skew_split:
@@ -126,4 +133,6 @@ def lookup(
         hot_fraction=hot_fraction, sample_fraction=sample_fraction, max_hot_keys=max_hot_keys,
     )
     left, right = salted(fact, d, fact_key, "__dim_key", hot)
+    if once_per:
+        left = left.repartition(fact_key, "__salt").dropDuplicates([fact_key, "__salt", once_per])
     return left.join(right, on & (F.col("__salt") == F.col("__salts")), "left").drop("__dim_key", "__salt", "__salts")

@@ -9,10 +9,10 @@ both outputs, so every distinct line lands in exactly one of them.
 Plan shape: the orders are looked up in the customer dimension (skew-safe:
 one store account places a large share of orders) and in the small territory
 and sales-person dimensions (broadcast after a size check), then deduplicated;
-the lines are deduplicated on their line id (copies combine map-side) and
-looked up in the orders with the same skew-safe lookup, so neither a hot
-customer nor a very large order lands whole in one task; product and
-promotion lookups are broadcasts.  Measures are exact decimals rounded once.
+the lines are looked up in the orders with the same skew-safe lookup, so neither
+a hot customer nor a very large order lands whole in one task, and are
+deduplicated on their line id in the same shuffle; product and promotion
+lookups are broadcasts.  Measures are exact decimals rounded once.
 """
 
 from __future__ import annotations
@@ -47,16 +47,6 @@ def line_columns(order_line: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def distinct_lines(order_line: DataFrame) -> DataFrame:
-    """Order lines once per line id.
-
-    The dedupe is keyed on the line id, whose copies are combined map-side
-    before the shuffle, so even a line repeated very many times stays cheap;
-    keying it on the order id instead would put a very large order in one task.
-    """
-    return line_columns(order_line).dropDuplicates(["order_line"])
-
-
 def order_columns(order_head: DataFrame) -> DataFrame:
     return order_head.select(
         whole(order_head, "sales_order_id").alias("order_id"),
@@ -112,7 +102,7 @@ def classify(
     rows: dict[str, int] | None = None,
     skew_split: bool = True,
 ) -> DataFrame:
-    """Distinct ``lines`` joined to keyed ``orders`` and the product and promotion keys, with a ``reason``.
+    """``lines``, once per line id, joined to keyed ``orders`` and the product and promotion keys, with a ``reason``.
 
     ``skew_split=False`` keeps every lookup a plain join (for streaming input,
     where a lookup cannot sample its input first).
@@ -128,6 +118,7 @@ def classify(
         "__order_id",
         dim_rows=rows.get("order_head"),
         skew_split=skew_split,
+        once_per="order_line",
     )
     lines = lookup(
         lines,
@@ -172,7 +163,7 @@ def classify_lines(
     ``rows`` may give the dimensions' known row counts (saves size-check jobs).
     """
     return classify(
-        distinct_lines(order_line), keyed_orders(order_head, dims, rows), dims, calendar=calendar, rows=rows
+        line_columns(order_line), keyed_orders(order_head, dims, rows), dims, calendar=calendar, rows=rows
     )
 
 
