@@ -52,6 +52,19 @@ def test_cube_tells_missing_names_from_subtotals(spark):
     assert cube.sales_cube({**wh, "fact_sales": wh["fact_sales"].limit(0)}).count() == 0
 
 
+def test_cube_reads_the_fact_once(spark, workdir, capsys):
+    layouts = {
+        "fact_sales": "order_id long, customer_key long, territory_key long, date_key int, product_key long, total_amount decimal(14,2), margin_amount decimal(14,2)",
+        "dim_product": "product_key long, category string, subcategory string", "dim_territory": "territory_key long, country_region string",
+    }
+    for name, layout in layouts.items():
+        spark.createDataFrame([], layout).write.parquet(f"{workdir}/{name}")
+    found = cube.sales_cube({name: spark.read.parquet(f"{workdir}/{name}") for name in layouts})
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("FileScan") == len(layouts)
+
+
 def test_sales_keep_the_territory_of_their_time(spark):
     t = dt.datetime
     history = spark.createDataFrame(
