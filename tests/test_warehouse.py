@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from starloom.plans.scenarios import natural_form, same_rows
+from starloom.plans.scenarios import differing_rows, natural_form, same_rows
 from starloom.plans.warehouse import LoadInterrupted, read_warehouse, run_daily_load
 
 T = dt.datetime
@@ -300,3 +300,15 @@ def test_reconciliation_and_channels_by_hand(spark, source_dir, loaded):
     }
     mix = {(r[0], r[1]): r[2] for r in customers.channel_mix(wh, head, account).collect()}
     assert mix == {("Retail", "person"): D("37.03"), ("Online", "store"): D("10.50")}
+
+
+def test_warehouses_are_compared_in_one_pass(spark, workdir, capsys):
+    rows = [(1, "a"), (1, "a"), (None, "b"), (2, None)]
+    for name, held in {"a": rows, "b": rows[::-1], "c": rows[1:] + rows[2:3]}.items():
+        spark.createDataFrame(held, "id long, t string").write.parquet(f"{workdir}/{name}")
+    a, b, c = (spark.read.parquet(f"{workdir}/{name}") for name in "abc")
+    assert same_rows(a, b.select("t", "id")) and not same_rows(a, c)
+    assert sorted(map(tuple, differing_rows(a, c).collect()), key=str) == [(1, "a"), (None, "b")]
+    capsys.readouterr()
+    differing_rows(a, b).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
