@@ -99,6 +99,7 @@ def lookup(
     skew_split: bool = True,
     keys_from: DataFrame | None = None,
     once_per: str | None = None,
+    dim_copies: bool = False,
     hot_fraction: float = 0.001,
     sample_fraction: float = 0.01,
     max_hot_keys: int = 1000,
@@ -116,7 +117,8 @@ def lookup(
 
     ``once_per`` names a column of ``fact`` whose repeats are copies of a row, of which
     one is kept.  A shuffle join drops the others where its own shuffle has brought
-    them together, so that the rows are not shuffled twice.
+    them together, so that the rows are not shuffled twice.  ``dim_copies`` does the same
+    for a dimension that may hold copies of its rows.
     """
     d = dim.withColumnRenamed(dim_key, "__dim_key")
     on = F.col(fact_key) == F.col("__dim_key")
@@ -124,6 +126,8 @@ def lookup(
         broadcast = small_enough(dim, max_rows, dim_rows)
     if once_per and (broadcast or not skew_split):
         fact = fact.dropDuplicates([once_per])
+    if dim_copies and (broadcast or not skew_split):
+        d = d.dropDuplicates(["__dim_key"])
     if broadcast:
         return fact.join(F.broadcast(d), on, "left").drop("__dim_key")
     if not skew_split:
@@ -133,6 +137,8 @@ def lookup(
         hot_fraction=hot_fraction, sample_fraction=sample_fraction, max_hot_keys=max_hot_keys,
     )
     left, right = salted(fact, d, fact_key, "__dim_key", hot)
+    if dim_copies:
+        right = right.dropDuplicates(["__dim_key", "__salts"])
     if once_per:
         left = left.repartition(fact_key, "__salt").dropDuplicates([fact_key, "__salt", once_per])
     return left.join(right, on & (F.col("__salt") == F.col("__salts")), "left").drop("__dim_key", "__salt", "__salts")

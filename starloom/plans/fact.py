@@ -33,6 +33,13 @@ MISSING_CUSTOMER = "missing_customer"
 DATE_OUT_OF_RANGE = "date_out_of_range"
 
 
+# The source columns that the fact is derived from.
+LINE_INPUTS = (
+    "sales_order_id", "sales_order_detail_id", "product_id", "special_offer_id", "order_qty", "unit_price", "unit_price_discount",
+)
+ORDER_INPUTS = ("sales_order_id", "order_date", "customer_id", "sales_person_id", "territory_id")
+
+
 def line_columns(order_line: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The order-line columns the fact uses, renamed and typed (plus the ``keep`` columns as they are)."""
     return order_line.select(
@@ -61,18 +68,22 @@ def distinct_orders(order_head: DataFrame) -> DataFrame:
     return order_columns(order_head).dropDuplicates(["order_id"])
 
 
-def keyed_orders(order_head: DataFrame, dims: dict[str, DataFrame], rows: dict[str, int] | None = None) -> DataFrame:
-    """Distinct orders with their customer, territory and sales-person keys.
+def keyed_orders(
+    order_head: DataFrame, dims: dict[str, DataFrame], rows: dict[str, int] | None = None, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Orders with their customer, territory and sales-person keys; copies of an order stay.
 
-    The lookups run before the order dedupe: repeated orders are copies, so
-    they get equal keys, and the dedupe's shuffle on the order id is then the
-    one the line join needs (a customer lookup too large to broadcast adds a
-    single shuffle on the customer id).
+    Copies get equal keys, so whoever joins the orders can drop them in the join's
+    own shuffle on the order id.  ``keys_from`` is a stored table of orders that is
+    cheaper to sample for busy customers than ``order_head``.
     """
     rows = rows or {}
     orders = order_columns(order_head)
     customers = dims["dim_customer"].select(F.col("customer_id").alias("dim_customer_id"), "customer_key")
-    orders = lookup(orders, customers, "customer_id", "dim_customer_id", dim_rows=rows.get("dim_customer"))
+    orders = lookup(
+        orders, customers, "customer_id", "dim_customer_id", dim_rows=rows.get("dim_customer"),
+        keys_from=None if keys_from is None else order_columns(keys_from),
+    )
     orders = lookup(
         orders,
         dims["dim_territory"].select(F.col("territory_id").alias("dim_territory_id"), "territory_key"),
@@ -90,7 +101,7 @@ def keyed_orders(order_head: DataFrame, dims: dict[str, DataFrame], rows: dict[s
     return orders.select(
         "order_id", "order_day", "customer_key", "territory_key", "sales_person_key",
         F.lit(True).alias("has_order"),
-    ).dropDuplicates(["order_id"])
+    )
 
 
 def classify(
@@ -101,9 +112,12 @@ def classify(
     calendar: tuple[_dt.date, _dt.date] = (config.CALENDAR_START, config.CALENDAR_END),
     rows: dict[str, int] | None = None,
     skew_split: bool = True,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """``lines``, once per line id, joined to keyed ``orders`` and the product and promotion keys, with a ``reason``.
 
+    ``orders`` may hold copies.  ``keys_from`` (column ``order_id``) is a stored table
+    that is cheaper to sample for very large orders than ``lines``.
     ``skew_split=False`` keeps every lookup a plain join (for streaming input,
     where a lookup cannot sample its input first).
     """
@@ -118,7 +132,9 @@ def classify(
         "__order_id",
         dim_rows=rows.get("order_head"),
         skew_split=skew_split,
+        keys_from=keys_from,
         once_per="order_line",
+        dim_copies=True,
     )
     lines = lookup(
         lines,
@@ -157,13 +173,18 @@ def classify_lines(
     *,
     calendar: tuple[_dt.date, _dt.date] = (config.CALENDAR_START, config.CALENDAR_END),
     rows: dict[str, int] | None = None,
+    stored: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Every distinct line with its dimension keys, raw inputs and a ``reason`` (NULL = loads).
 
-    ``rows`` may give the dimensions' known row counts (saves size-check jobs).
+    ``rows`` may give the dimensions' known row counts (saves size-check jobs).  Where the
+    lines and orders are themselves results of joins, ``stored`` gives the stored lines and
+    orders they come from, so that looking for hot keys doesn't compute those joins again.
     """
+    lines, heads = stored or (None, None)
     return classify(
-        line_columns(order_line), keyed_orders(order_head, dims, rows), dims, calendar=calendar, rows=rows
+        line_columns(order_line), keyed_orders(order_head, dims, rows, heads), dims, calendar=calendar, rows=rows,
+        keys_from=None if lines is None else line_columns(lines),
     )
 
 

@@ -89,6 +89,21 @@ def test_large_lookup_drops_copies_in_its_own_shuffle(spark, workdir, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # one for each side
 
 
+def test_large_lookup_drops_copies_of_the_dimension_in_its_own_shuffle(spark, workdir, capsys):
+    rows = [(i, [7, None, i][i % 3]) for i in range(3000)]
+    spark.createDataFrame(rows, "id long, fk long").write.parquet(f"{workdir}/fact")
+    names = spark.range(2000).selectExpr("id as k", "concat('n', id) as name")
+    names.unionByName(names.where("k % 7 = 0")).write.parquet(f"{workdir}/dim")
+    fact, dim = spark.read.parquet(f"{workdir}/fact"), spark.read.parquet(f"{workdir}/dim")
+    expected = sorted((i, k, f"n{k}" if k is not None and k < 2000 else None) for i, k in rows)
+    for bc in (True, False):
+        out = lookup(fact, dim, "fk", "k", broadcast=bc, dim_copies=True, sample_fraction=0.5)
+        assert sorted(out.collect(), key=lambda r: r["id"]) == expected
+    capsys.readouterr()
+    out.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # one for each side
+
+
 def test_small_enough_counts_rows_and_bytes(spark):
     df = spark.range(20_000).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
     assert small_enough(df) and small_enough(df.select("id"), rows=20_000)
