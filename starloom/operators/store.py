@@ -99,11 +99,12 @@ class TableStore:
     ) -> tuple[str, int]:
         """Write an unpublished version of ``table``; return its path and row count.
 
-        The row count is observed on the write itself, not by a second pass.
+        The row count is observed on the write itself, not by a second pass.  Tables are
+        kept for long and read often, so they are packed tighter than Spark's default.
         """
         path = f"{self.root}/{table}/{run_id}"
         obs = Observation(f"rows_{table}_{run_id}".replace("-", "_"))
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

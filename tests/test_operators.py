@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.as_of import as_of_join
 from starloom.operators.joins import hot_keys, lookup, salted, small_enough
 from starloom.operators.keys import max_key, with_dense_keys
+from starloom.operators.store import TableStore
 from starloom.operators.upsert import insert_missing, upsert
 from starloom.operators.versions import latest_version, version_history
 
@@ -104,6 +105,12 @@ def test_large_lookup_drops_copies_of_the_dimension_in_its_own_shuffle(spark, wo
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # one for each side
 
 
+def test_stored_tables_are_packed_tightly(spark, workdir):
+    path, rows = TableStore(spark, workdir).write("numbers", spark.range(10), "run")
+    stored = spark.read.parquet(path)
+    assert rows == stored.count() == 10 and all(f.endswith(".zstd.parquet") for f in stored.inputFiles())
+
+
 def test_small_enough_counts_rows_and_bytes(spark):
     df = spark.range(20_000).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
     assert small_enough(df) and small_enough(df.select("id"), rows=20_000)
