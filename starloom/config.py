@@ -48,3 +48,5 @@ INFERENCE_SAMPLE_ROWS = 500
 # Largest dimension (in rows, and in bytes) that lookups ship to every task as a broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 200 << 20
+# Largest set of bare ids that is shipped to every task to pick rows by.
+BROADCAST_MAX_KEYS = 5_000_000

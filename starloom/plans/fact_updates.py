@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,35 +63,48 @@ def store_fact(store: TableStore, fact: DataFrame, quarantine: DataFrame, run_da
     store.publish([*entries, (QUARANTINE, path, rows), *extra], run_date, run_id)
 
 
+def key_set(ids: DataFrame, count: int | None = None) -> DataFrame:
+    """Stored ``ids`` to pick rows by: sent to every task when they are few enough, which spares those rows a shuffle."""
+    count = ids.count() if count is None else count
+    return F.broadcast(ids) if count <= config.BROADCAST_MAX_KEYS else ids
+
+
 def rebuild_orders(
     store: TableStore, order_ids: DataFrame, order_line: DataFrame, headers: DataFrame, known_dates: DataFrame,
-    dims: Tables, run_date: _dt.date, run_id: str, extra: list[Entry],
+    dims: Tables, run_date: _dt.date, run_id: str, extra: list[Entry], stored: tuple[DataFrame, DataFrame] | None = None,
 ) -> list[int]:
     """Derive the lines of the orders in ``order_ids`` (column ``order_id``) anew; return the years rewritten.
 
     ``headers`` holds current headers; an order without one has only rejected
     lines.  ``known_dates`` (column ``order_date``) holds every date these orders
-    have had, which tells the years of their stored lines.
+    have had, which tells the years of their stored lines.  ``stored`` gives the stored
+    lines and headers that ``order_line`` and ``headers`` are derived from, if they are.
     """
     first, last = CALENDAR_YEARS[0], CALENDAR_YEARS[-1]
     year = F.year("order_date")
     # One row for each calendar year at most.
     years = sorted(r[0] for r in known_dates.where(year.between(first, last)).select(year).distinct().collect())
     ids = order_ids.select(F.col("order_id").alias("__order")).distinct()
+    count = ids.count()
+    ids = key_set(ids, count)
 
     def of_these(df: DataFrame, key: str) -> DataFrame:
         return df.join(ids, F.col(key) == F.col("__order"), "left_semi")
 
     classified = classify_lines(
-        of_these(order_line, "sales_order_id"), of_these(headers, "sales_order_id"), dims, rows=getattr(dims, "row_counts", None)
-    ).checkpoint()
-    kept = read_fact(store, years).join(ids, F.col("order_id") == F.col("__order"), "left_anti")
-    entries = _write_years(store, kept.unionByName(fact_rows(classified)), years, run_id) if years else []
-    rejected = quarantine_rows(classified)
-    before = store.read(QUARANTINE)
-    if before is not None:
-        rejected = before.join(ids, F.col("order_id") == F.col("__order"), "left_anti").unionByName(rejected)
-    path, rows = store.write(QUARANTINE, rejected, run_id)
+        of_these(order_line, "sales_order_id"), of_these(headers, "sales_order_id"), dims,
+        rows={**getattr(dims, "row_counts", {}), "order_head": count}, stored=stored or (order_line, headers),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = read_fact(store, years).join(ids, F.col("order_id") == F.col("__order"), "left_anti")
+        entries = _write_years(store, kept.unionByName(fact_rows(classified)), years, run_id) if years else []
+        rejected = quarantine_rows(classified)
+        before = store.read(QUARANTINE)
+        if before is not None:
+            rejected = before.join(ids, F.col("order_id") == F.col("__order"), "left_anti").unionByName(rejected)
+        path, rows = store.write(QUARANTINE, rejected, run_id)
+    finally:
+        classified.unpersist()
     store.publish([*entries, (QUARANTINE, path, rows), *extra], run_date, run_id)
     return years
 
@@ -147,7 +161,8 @@ def changed_orders_report(store: TableStore, dims: Tables) -> DataFrame:
     if applied is None:
         fact = fact.withColumn("changed", F.lit(False))
     else:
-        fact = lookup(fact, applied.select(F.col("sales_order_id").alias("__order"), F.lit(True).alias("changed")), "order_id", "__order")
+        marks = applied.select(F.col("sales_order_id").alias("__order"), F.lit(True).alias("changed"))
+        fact = lookup(fact, marks, "order_id", "__order", max_rows=config.BROADCAST_MAX_KEYS, keys_from=read_fact(store))
     return fact.select(
         "order_line", "order_id", "sales_key", "date_key", "customer_id", "territory_id", "sales_person_id", "total_amount",
         "margin_amount", F.coalesce("changed", F.lit(False)).alias("changed"),

@@ -6,9 +6,12 @@ from decimal import Decimal as D
 import pytest
 from test_warehouse import RUN, SCHEMAS, _rows
 
+from starloom import config
 from starloom.operators.store import TableStore, new_run_id
 from starloom.plans import fact_updates as U
+from starloom.plans.scenarios import incremental_fact_load
 from starloom.plans.warehouse import read_warehouse, run_daily_load
+from starloom.streaming import order_lines as S
 
 T = dt.datetime
 CHANGE = "sales_order_id long, revision_number int, order_date timestamp_ntz, status int, online_order_flag boolean, customer_id long, sales_person_id long, territory_id int, modified_at timestamp_ntz"
@@ -88,3 +91,18 @@ def test_full_extract_removes_orders(spark, base, store):
     assert fact.keys() == {20, 50, 90} and rejected == {10: "missing_order", 11: "missing_order", 30: "missing_order", 40: "missing_customer"}
     entries = store.current_entries()
     assert U.sync_full_extract(store, src["order_line"], today, wh, RUN).count() == 0 and store.current_entries() == entries
+
+
+def test_few_ids_pick_rows_without_a_shuffle(spark, workdir, capsys, monkeypatch):
+    spark.range(1000).write.parquet(f"{workdir}/rows")
+    rows, ids = spark.read.parquet(f"{workdir}/rows"), spark.range(0, 1000, 3)
+    monkeypatch.setattr(config, "BROADCAST_MAX_KEYS", 400)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for count, shuffles in ((None, 0), (401, 2)):
+            kept = rows.join(U.key_set(ids, count), "id", "left_anti")
+            capsys.readouterr()
+            kept.explain()
+            assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles and kept.count() == 666
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
