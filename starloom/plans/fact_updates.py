@@ -201,11 +201,13 @@ def sync_full_extract(store: TableStore, order_line: DataFrame, extract: DataFra
         F.coalesce("old.sales_order_id", "new.sales_order_id").cast("long").alias("order_id"), change.alias("change"),
         F.when(change == "changed", differing).alias("changed_columns"), F.col("old.order_date").alias("before"), F.col("new.order_date").alias("after"),
     ).where("change is not null").checkpoint()
-    ids = found.select("order_id")
+    ids = key_set(found.select("order_id"))
     revenue = [read_fact(store)]
     if not found.isEmpty():
         dates = found.select(F.explode(F.array("before", "after")).alias("order_date"))
-        rebuild_orders(store, ids, order_line, today, dates, dims, run_date, run_id, [store_extract(store, today, run_id)])
+        kept = store_extract(store, today, run_id)
+        headers = store.spark.read.parquet(kept[1])  # the extract may be costly to derive again
+        rebuild_orders(store, found.select("order_id"), order_line, headers, dates, dims, run_date, run_id, [kept])
     revenue.append(read_fact(store))
     sums = [
         fact.join(ids, "order_id", "left_semi").groupBy("order_id").agg(F.sum("total_amount").alias(name))

@@ -106,3 +106,11 @@ def test_few_ids_pick_rows_without_a_shuffle(spark, workdir, capsys, monkeypatch
             assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles and kept.count() == 666
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_full_extract_is_rebuilt_from_its_stored_copy(spark, base, store, monkeypatch):
+    wh, src = base
+    headers, rebuild = [], U.rebuild_orders
+    monkeypatch.setattr(U, "rebuild_orders", lambda *a: headers.append(a[3]) or rebuild(*a))
+    U.sync_full_extract(store, src["order_line"], src["order_head"].where("sales_order_id <> 1"), wh, RUN)
+    assert all(f"/{U.HEADERS}/" in f for f in headers[0].inputFiles())
