@@ -114,3 +114,22 @@ def test_full_extract_is_rebuilt_from_its_stored_copy(spark, base, store, monkey
     monkeypatch.setattr(U, "rebuild_orders", lambda *a: headers.append(a[3]) or rebuild(*a))
     U.sync_full_extract(store, src["order_line"], src["order_head"].where("sales_order_id <> 1"), wh, RUN)
     assert all(f"/{U.HEADERS}/" in f for f in headers[0].inputFiles())
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_incremental_loads_follow_lines_to_other_orders(spark, base, workdir, monkeypatch, few):
+    if not few:
+        monkeypatch.setattr(config, "BROADCAST_MAX_KEYS", 0)
+    wh, src = base
+    store = TableStore(spark, workdir)
+    first = incremental_fact_load(spark, store, src["order_line"], src["order_head"], wh, RUN, upto=T(2024, 6, 1))
+    assert {r.order_line for r in first.collect()} == {10, 11, 20}
+    logs = [store.read(t) for t in store.current_entries() if t.startswith("order_line_state/")]
+    assert "carrier_tracking_number" not in logs[0].columns  # the fact has no use for it
+    # Line 10 moves from order 1 to order 2.
+    moved = src["order_line"].where("sales_order_detail_id = 10").selectExpr(
+        "2L as sales_order_id", "* except (sales_order_id, modified_at)", "timestamp_ntz'2024-07-01' as modified_at"
+    )
+    lines = src["order_line"].unionByName(moved)
+    second = incremental_fact_load(spark, store, lines, src["order_head"], wh, RUN)
+    assert {(r.order_line, r.order_id, r.date_key) for r in second.collect()} == {(10, 2, 20240301), (11, 1, 20240229), (20, 2, 20240301)}
