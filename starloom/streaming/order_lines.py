@@ -56,11 +56,12 @@ def fact_batch_writer(
         spark = store.spark
         stream = spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]  # stays the same over restarts
         part = f"{stream}/{batch_id:010d}"
-        facts = fact_rows(classify(line_columns(batch), orders, dims))
+        arrived = lines = line_columns(batch)
         earlier = _parts(store, FACT_PART, other_than=FACT_PART + part)
         if earlier:
             known = spark.read.schema(SCHEMAS["fact_sales"]).parquet(*earlier).select("order_line")
-            facts = facts.join(known, "order_line", "left_anti").select(facts.columns)
+            lines = lines.join(known, "order_line", "left_anti").select(lines.columns)
+        facts = fact_rows(classify(lines, orders, dims, keys_from=arrived))
         run_id = new_run_id()
         path, rows = store.write(FACT_PART + part, facts, run_id)
         added = spark.read.schema(SCHEMAS["fact_sales"]).parquet(path).groupBy("date_key").agg(

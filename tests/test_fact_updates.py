@@ -133,3 +133,15 @@ def test_incremental_loads_follow_lines_to_other_orders(spark, base, workdir, mo
     lines = src["order_line"].unionByName(moved)
     second = incremental_fact_load(spark, store, lines, src["order_head"], wh, RUN)
     assert {(r.order_line, r.order_id, r.date_key) for r in second.collect()} == {(10, 2, 20240301), (11, 1, 20240229), (20, 2, 20240301)}
+
+
+def test_stream_looks_up_only_lines_that_are_new(spark, base, workdir, monkeypatch):
+    wh, src = base
+    store = TableStore(spark, f"{workdir}/store")
+    spark.createDataFrame([("stream",)], "id string").write.json(f"{workdir}/checkpoint/metadata")
+    looked_up, classify = [], S.classify
+    monkeypatch.setattr(S, "classify", lambda lines, *a, **b: looked_up.append(lines) or classify(lines, *a, **b))
+    write = S.fact_batch_writer(store, S.prepare_orders(store, src["order_head"], wh), wh, f"{workdir}/checkpoint")
+    write(src["order_line"].where("sales_order_id = 1"), 0)
+    write(src["order_line"].where("sales_order_id in (1, 2)"), 1)  # the lines of order 1 come again
+    assert {r.order_line for r in looked_up[1].collect()} == {20}
