@@ -145,3 +145,6 @@ def test_stream_looks_up_only_lines_that_are_new(spark, base, workdir, monkeypat
     write(src["order_line"].where("sales_order_id = 1"), 0)
     write(src["order_line"].where("sales_order_id in (1, 2)"), 1)  # the lines of order 1 come again
     assert {r.order_line for r in looked_up[1].collect()} == {20}
+    assert {r.order_day.isoformat(): (r.revenue, r.lines) for r in S.revenue_by_day(store).collect()} == {
+        "2024-02-29": (D("37.03"), 2), "2024-03-01": (D("10.50"), 1)
+    }
