@@ -24,6 +24,7 @@ from starloom import config
 from starloom.functions import date_key_to_date, money_sum
 from starloom.operators.store import TableStore, new_run_id
 from starloom.plans.fact import classify, fact_rows, keyed_orders, line_columns
+from starloom.plans.fact_updates import key_set
 from starloom.plans.schemas import SCHEMAS
 
 FACT_PART = "fact_stream_part/"
@@ -60,7 +61,9 @@ def fact_batch_writer(
         earlier = _parts(store, FACT_PART, other_than=FACT_PART + part)
         if earlier:
             known = spark.read.schema(SCHEMAS["fact_sales"]).parquet(*earlier).select("order_line")
-            lines = lines.join(known, "order_line", "left_anti").select(lines.columns)
+            # Most lines are new, so only ids are shuffled to find those that came before.
+            again = lines.select("order_line").join(known, "order_line", "left_semi").distinct().checkpoint()
+            lines = lines.join(key_set(again), "order_line", "left_anti").select(lines.columns)
         facts = fact_rows(classify(lines, orders, dims, keys_from=arrived))
         run_id = new_run_id()
         path, rows = store.write(FACT_PART + part, facts, run_id)

@@ -148,3 +148,23 @@ def test_stream_looks_up_only_lines_that_are_new(spark, base, workdir, monkeypat
     assert {r.order_day.isoformat(): (r.revenue, r.lines) for r in S.revenue_by_day(store).collect()} == {
         "2024-02-29": (D("37.03"), 2), "2024-03-01": (D("10.50"), 1)
     }
+
+
+def test_stream_finds_known_lines_without_shuffling_lines(spark, base, workdir, monkeypatch, capsys):
+    wh, src = base
+    store = TableStore(spark, f"{workdir}/store")
+    spark.createDataFrame([("stream",)], "id string").write.json(f"{workdir}/checkpoint/metadata")
+    looked_up, classify = [], S.classify
+    monkeypatch.setattr(S, "classify", lambda lines, *a, **b: looked_up.append(lines) or classify(lines, *a, **b))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the stored fact were large
+    try:
+        write = S.fact_batch_writer(store, S.prepare_orders(store, src["order_head"], wh), wh, f"{workdir}/checkpoint")
+        write(src["order_line"].where("sales_order_id = 1"), 0)
+        write(src["order_line"], 1)
+        capsys.readouterr()
+        looked_up[1].explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(r.order_line for r in S.streamed_fact(store).collect()) == [10, 11, 20]
